@@ -389,3 +389,64 @@ def approx_product_reach(spark, data_dir):
 
 def approx_ticket_percentiles(spark, data_dir):
     return approx.approx_ticket_percentiles(_star(spark, data_dir).delivered_sales)
+
+
+# ---- jobs that write ------------------------------------------------------------------------------
+# Each run writes under a new folder in the cluster's shared folder
+# (``spark.checkpoint.dir``) and returns what it wrote, read back.
+from shelfmark.plans import jobs as _jobs
+from shelfmark.session import run_dir as _run_dir
+from shelfmark.streaming import orders_stream as _stream
+
+
+def load_star(spark, data_dir):
+    return _jobs.load_star(spark, data_dir, _run_dir(spark, "load_star"))
+
+
+def write_order_layout(spark, data_dir):
+    return _jobs.write_order_layout(spark, data_dir, _run_dir(spark, "order_layout"))
+
+
+def refresh_customer_profile(spark, data_dir):
+    return _jobs.refresh_customer_profile(spark, data_dir, _run_dir(spark, "customer_profile"))
+
+
+def nightly_refresh(spark, data_dir):
+    return _jobs.nightly_refresh(spark, data_dir, _run_dir(spark, "nightly_refresh"))
+
+
+def analytics_mart_build(spark, data_dir):
+    return _jobs.analytics_mart_build(spark, data_dir, _run_dir(spark, "analytics_mart"))
+
+
+def quality_audit_report(spark, data_dir):
+    return _jobs.quality_audit_report(spark, data_dir)
+
+
+def table_footprint(spark, data_dir):
+    return _jobs.table_footprint(spark, data_dir)
+
+
+HEADERS_FILE = "order_headers.parquet"
+
+
+def monthly_kpi_stream(spark, data_dir):
+    """Stream the header versions of ``data_dir`` and return the maintained monthly board."""
+    work = _run_dir(spark, "monthly_kpi_stream")
+    _stream.run_order_stream(spark, data_dir, work, Star.read(spark, data_dir),
+                             boards=("kpi",), pattern=HEADERS_FILE)
+    return _stream.read_kpi_board(spark, work)
+
+
+def daily_status_stream(spark, data_dir):
+    """Stream the header versions of ``data_dir`` and return the per-day status board."""
+    work = _run_dir(spark, "daily_status_stream")
+    _stream.run_order_stream(spark, data_dir, work, boards=("status",), pattern=HEADERS_FILE)
+    return _stream.read_status_board(spark, work)
+
+
+def order_upsert(spark, data_dir):
+    """Stream the header versions of ``data_dir`` into the current-orders table."""
+    work = _run_dir(spark, "order_upsert")
+    _stream.run_order_stream(spark, data_dir, work, boards=(), pattern=HEADERS_FILE)
+    return _stream.read_current_orders(spark, f"{work}/current_orders").orderBy("order_id")

@@ -77,20 +77,37 @@ class Star:
     holidays: DataFrame
     order_headers: DataFrame
     order_lines: DataFrame
+    clean_orders: DataFrame | None = None
+    clean_lines: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Star":
+        """The raw extracts of ``data_dir``, each read with its declared schema."""
         return cls(spark, *(read_table(spark, data_dir, n) for n in schemas.RAW_TABLES))
 
+    @classmethod
+    def read_clean(cls, spark: SparkSession, clean_dir: str) -> "Star":
+        """A star written by the load job: current orders and measured lines already stored."""
+        base = clean_dir.rstrip("/")
+        dims = [spark.read.parquet(f"{base}/{n}") for n in ("sales_reps", "shops", "products", "holidays")]
+        orders = spark.read.parquet(f"{base}/orders")
+        lines = spark.read.parquet(f"{base}/order_lines")
+        raw_lines = lines.select(*[f.name for f in schemas.ORDER_LINES.fields])
+        return cls(spark, *dims, orders, raw_lines, clean_orders=orders, clean_lines=lines)
+
     # ---- clean facts -------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
         """Distinct order lines with gross, net and margin."""
+        if self.clean_lines is not None:
+            return self.clean_lines
         return with_line_measures(distinct_lines(self.order_lines))
 
     @cached_property
     def orders(self) -> DataFrame:
         """Current orders: one row per order_id, its latest header version."""
+        if self.clean_orders is not None:
+            return self.clean_orders
         return current_orders(self.order_headers)
 
     @cached_property

@@ -1,0 +1,157 @@
+"""Order header versions as a stream: current-orders upsert and live boards.
+
+Header versions arrive late (weeks after the order), repeated, and with
+status changes.  Each micro-batch goes through ``foreachBatch``:
+
+1. **Upsert.** The batch is merged into the current-orders table, stored as
+   Parquet partitioned by order month.  Only the months the batch touches
+   (its rows' months and the months of the versions they replace) are
+   rewritten, with Spark's dynamic partition overwrite.  Newest
+   ``loaded_at`` wins, so applying a batch twice, or a batch of older
+   versions, changes nothing; a restart that replays the last batch from
+   the checkpoint converges to the same table.
+2. **Boards.** The monthly KPI board and the daily status board are
+   recomputed for the touched months only and written the same way.  A
+   month that loses all its rows keeps a placeholder row (NULL key) so the
+   overwrite clears it; readers drop placeholders.
+
+Lateness has no limit: a late version simply rewrites its own month.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfmark.functions import dates
+from shelfmark.operators import kpis
+from shelfmark.plans import storage
+from shelfmark.sources import schemas
+from shelfmark.sources.star import Star, current_orders
+
+HEADER_COLUMNS = [f.name for f in schemas.ORDER_HEADERS.fields]
+
+
+def _dynamic_overwrite(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year_month").parquet(path))
+
+
+def _touched_months(df: DataFrame) -> list[str]:
+    # At most one value per calendar month of the history: a small, bounded list.
+    return sorted(r[0] for r in df.select("year_month").distinct().collect())
+
+
+def upsert_current_orders(spark: SparkSession, batch: DataFrame, state_dir: str) -> list[str]:
+    """Merge header versions into the current-orders table; return the months rewritten."""
+    b = batch.select(*HEADER_COLUMNS).distinct()
+    ids = b.select("order_id").distinct()
+    if storage.exists(spark, f"{state_dir}/_SUCCESS"):
+        state = spark.read.parquet(state_dir).filter(F.col("order_id").isNotNull())
+        prev = state.join(ids, "order_id", "left_semi")
+        merged = current_orders(prev.select(*HEADER_COLUMNS).unionByName(b))
+        merged = merged.withColumn("year_month", dates.year_month(F.col("order_date")))
+        months = _touched_months(prev.select("year_month").unionByName(merged.select("year_month")))
+        keep = (state.filter(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti"))
+        rows = keep.unionByName(merged)
+    else:
+        merged = current_orders(b).withColumn("year_month", dates.year_month(F.col("order_date")))
+        months = _touched_months(merged)
+        rows = merged
+    if not months:
+        return months
+    placeholders = spark.createDataFrame([(m,) for m in months], "year_month string")
+    for c in HEADER_COLUMNS:
+        placeholders = placeholders.withColumn(c, F.lit(None).cast(schemas.ORDER_HEADERS[c].dataType))
+    rows = rows.unionByName(placeholders.select(*HEADER_COLUMNS, "year_month"))
+    # Materialise in the shared checkpoint folder before the overwrite replaces the
+    # partitions this plan reads.
+    rows = rows.checkpoint(eager=True)
+    _dynamic_overwrite(rows, state_dir)
+    return months
+
+
+def read_current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-orders table maintained by :func:`upsert_current_orders`."""
+    return spark.read.parquet(state_dir).filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS)
+
+
+def _month_frame(spark: SparkSession, months: list[str]) -> DataFrame:
+    return spark.createDataFrame([(m,) for m in months], "year_month string")
+
+
+def refresh_kpi_board(spark: SparkSession, star: Star, state_dir: str, board_dir: str,
+                      months: list[str]) -> None:
+    """Recompute the monthly delivered-sales KPIs of ``months`` from current orders."""
+    orders = (spark.read.parquet(state_dir).filter(F.col("year_month").isin(months))
+              .filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS))
+    live = Star(spark, star.sales_reps, star.shops, star.products, star.holidays,
+                star.order_headers, star.order_lines, clean_orders=orders, clean_lines=star.lines)
+    view = kpis.kpi_monthly_view(live.delivered_sales).drop("year", "month")
+    board = _month_frame(spark, months).join(view, "year_month", "left")
+    _dynamic_overwrite(board, board_dir)
+
+
+def refresh_status_board(spark: SparkSession, state_dir: str, board_dir: str, months: list[str]) -> None:
+    """Recompute per-day order counts by current status for ``months``."""
+    orders = (spark.read.parquet(state_dir).filter(F.col("year_month").isin(months))
+              .filter(F.col("order_id").isNotNull()))
+    s = F.col("status")
+    days = orders.groupBy("year_month", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(s == "delivered").alias("delivered"),
+        F.count_if(s == "cancelled").alias("cancelled"),
+        F.count_if(s == "pending").alias("pending"))
+    board = _month_frame(spark, months).join(days, "year_month", "left")
+    _dynamic_overwrite(board, board_dir)
+
+
+def header_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """Order header versions read as a stream of the Parquet files in ``source_dir``
+    whose names match ``pattern``; files are taken oldest first."""
+    return (spark.readStream.schema(schemas.ORDER_HEADERS).option("pathGlobFilter", pattern)
+            .parquet(source_dir))
+
+
+def run_order_stream(spark: SparkSession, source_dir: str, work_dir: str, star: Star | None = None,
+                     boards: tuple[str, ...] = ("kpi", "status"), pattern: str = "*.parquet",
+                     max_files_per_trigger: int | None = None) -> str:
+    """Consume every header version available under ``source`` and maintain the tables.
+
+    ``work_dir`` holds the stream checkpoint, the current-orders table and the
+    boards.  Rerunning with the same ``work_dir`` resumes from the checkpoint.
+    """
+    base = work_dir.rstrip("/")
+    state_dir = f"{base}/current_orders"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        months = upsert_current_orders(spark, batch, state_dir)
+        if not months:
+            return
+        if "kpi" in boards and star is not None:
+            refresh_kpi_board(spark, star, state_dir, f"{base}/kpi_board", months)
+        if "status" in boards:
+            refresh_status_board(spark, state_dir, f"{base}/status_board", months)
+
+    stream = header_stream(spark, source_dir, pattern)
+    if max_files_per_trigger:
+        stream = (spark.readStream.schema(schemas.ORDER_HEADERS).option("pathGlobFilter", pattern)
+                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    query = (stream.writeStream.foreachBatch(handle)
+             .option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return base
+
+
+def read_kpi_board(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The monthly delivered-sales board: same columns as the KPI view without year and month."""
+    return (spark.read.parquet(f"{work_dir.rstrip('/')}/kpi_board").filter(F.col("orders").isNotNull())
+            .select("year_month", "orders", "buyers", "units", "gross", "net", "discounts", "margin",
+                    "margin_pct", "avg_ticket").orderBy("year_month"))
+
+
+def read_status_board(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per order_date: current orders and those delivered, cancelled and pending."""
+    return (spark.read.parquet(f"{work_dir.rstrip('/')}/status_board").filter(F.col("order_date").isNotNull())
+            .select("order_date", "orders", "delivered", "cancelled", "pending").orderBy("order_date"))
