@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.functions import dates
 from shelfmark.operators import alerts, cohorts, kpis, pareto, profile, quality, ranking, rfm
 from shelfmark.plans import storage
 from shelfmark.sources import schemas
-from shelfmark.sources.star import Star, read_table
+from shelfmark.sources.star import Star
 
 STAR_TABLES = ["sales_reps", "shops", "products", "holidays", "orders", "order_lines"]
 
@@ -47,6 +48,7 @@ def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 LAYOUT_SORT = ["year_month", "status", "order_date", "shop_id"]
+LAYOUT_SCHEMA = StructType(schemas.ORDER_HEADERS.fields + [StructField("year_month", StringType())])
 
 
 def write_order_layout(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -61,16 +63,14 @@ def write_order_layout(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = orders.repartitionByRange(parts, *LAYOUT_SORT).sortWithinPartitions(*LAYOUT_SORT)
     laid.write.mode("overwrite").partitionBy("year_month").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(
-        "order_id", "order_date", "shop_id", "rep_id", "order_channel", "status", "loaded_at",
-        "year_month")
+    return spark.read.schema(LAYOUT_SCHEMA).parquet(out_dir)
 
 
 def read_order_range(spark: SparkSession, layout_dir: str, start: str, end: str) -> DataFrame:
     """Orders of a half-open date range from the month layout, reading only overlapping months."""
     first = F.date_format(F.lit(start).cast("date"), "yyyy-MM")
     last = F.date_format(F.date_sub(F.lit(end).cast("date"), 1), "yyyy-MM")
-    df = spark.read.parquet(layout_dir)
+    df = spark.read.schema(LAYOUT_SCHEMA).parquet(layout_dir)
     return df.filter((F.col("year_month") >= first) & (F.col("year_month") <= last)
                      & (F.col("order_date") >= F.lit(start).cast("date"))
                      & (F.col("order_date") < F.lit(end).cast("date")))

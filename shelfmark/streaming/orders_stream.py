@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.functions import dates
 from shelfmark.operators import kpis
@@ -30,6 +31,18 @@ from shelfmark.sources import schemas
 from shelfmark.sources.star import Star, current_orders
 
 HEADER_COLUMNS = [f.name for f in schemas.ORDER_HEADERS.fields]
+# Stored with the month as a partition column; read with this schema so the
+# 'YYYY-MM' folder values stay strings instead of being inferred as dates.
+STATE_SCHEMA = StructType(schemas.ORDER_HEADERS.fields + [StructField("year_month", StringType())])
+KPI_BOARD_SCHEMA = ("year_month string, orders bigint, buyers bigint, units bigint, gross decimal(18,2), "
+                    "net decimal(18,2), discounts decimal(18,2), margin decimal(18,2), "
+                    "margin_pct decimal(7,2), avg_ticket decimal(18,2)")
+STATUS_BOARD_SCHEMA = ("year_month string, order_date date, orders bigint, delivered bigint, "
+                       "cancelled bigint, pending bigint")
+
+
+def _read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(state_dir)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
@@ -46,8 +59,10 @@ def upsert_current_orders(spark: SparkSession, batch: DataFrame, state_dir: str)
     """Merge header versions into the current-orders table; return the months rewritten."""
     b = batch.select(*HEADER_COLUMNS).distinct()
     ids = b.select("order_id").distinct()
-    if storage.exists(spark, f"{state_dir}/_SUCCESS"):
-        state = spark.read.parquet(state_dir).filter(F.col("order_id").isNotNull())
+    # Partition overwrites commit without a _SUCCESS marker; an existing folder
+    # holds only committed partitions (uncommitted output stays in staging).
+    if storage.exists(spark, state_dir):
+        state = _read_state(spark, state_dir).filter(F.col("order_id").isNotNull())
         prev = state.join(ids, "order_id", "left_semi")
         merged = current_orders(prev.select(*HEADER_COLUMNS).unionByName(b))
         merged = merged.withColumn("year_month", dates.year_month(F.col("order_date")))
@@ -73,7 +88,7 @@ def upsert_current_orders(spark: SparkSession, batch: DataFrame, state_dir: str)
 
 def read_current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current-orders table maintained by :func:`upsert_current_orders`."""
-    return spark.read.parquet(state_dir).filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS)
+    return _read_state(spark, state_dir).filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS)
 
 
 def _month_frame(spark: SparkSession, months: list[str]) -> DataFrame:
@@ -83,7 +98,7 @@ def _month_frame(spark: SparkSession, months: list[str]) -> DataFrame:
 def refresh_kpi_board(spark: SparkSession, star: Star, state_dir: str, board_dir: str,
                       months: list[str]) -> None:
     """Recompute the monthly delivered-sales KPIs of ``months`` from current orders."""
-    orders = (spark.read.parquet(state_dir).filter(F.col("year_month").isin(months))
+    orders = (_read_state(spark, state_dir).filter(F.col("year_month").isin(months))
               .filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS))
     live = Star(spark, star.sales_reps, star.shops, star.products, star.holidays,
                 star.order_headers, star.order_lines, clean_orders=orders, clean_lines=star.lines)
@@ -94,7 +109,7 @@ def refresh_kpi_board(spark: SparkSession, star: Star, state_dir: str, board_dir
 
 def refresh_status_board(spark: SparkSession, state_dir: str, board_dir: str, months: list[str]) -> None:
     """Recompute per-day order counts by current status for ``months``."""
-    orders = (spark.read.parquet(state_dir).filter(F.col("year_month").isin(months))
+    orders = (_read_state(spark, state_dir).filter(F.col("year_month").isin(months))
               .filter(F.col("order_id").isNotNull()))
     s = F.col("status")
     days = orders.groupBy("year_month", "order_date").agg(
@@ -146,12 +161,14 @@ def run_order_stream(spark: SparkSession, source_dir: str, work_dir: str, star:
 
 def read_kpi_board(spark: SparkSession, work_dir: str) -> DataFrame:
     """The monthly delivered-sales board: same columns as the KPI view without year and month."""
-    return (spark.read.parquet(f"{work_dir.rstrip('/')}/kpi_board").filter(F.col("orders").isNotNull())
+    return (spark.read.schema(KPI_BOARD_SCHEMA).parquet(f"{work_dir.rstrip('/')}/kpi_board")
+            .filter(F.col("orders").isNotNull())
             .select("year_month", "orders", "buyers", "units", "gross", "net", "discounts", "margin",
                     "margin_pct", "avg_ticket").orderBy("year_month"))
 
 
 def read_status_board(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per order_date: current orders and those delivered, cancelled and pending."""
-    return (spark.read.parquet(f"{work_dir.rstrip('/')}/status_board").filter(F.col("order_date").isNotNull())
+    return (spark.read.schema(STATUS_BOARD_SCHEMA).parquet(f"{work_dir.rstrip('/')}/status_board")
+            .filter(F.col("order_date").isNotNull())
             .select("order_date", "orders", "delivered", "cancelled", "pending").orderBy("order_date"))
