@@ -211,3 +211,20 @@ def table_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
                            .cast("decimal(12,2)").alias("mb"))
         out = row if out is None else out.unionByName(row)
     return out.orderBy(F.col("mb").desc(), "table")
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Set aside raw header and line rows that break a schema rule, with their reasons.
+
+    Writes ``quarantine`` (source, order_id, line, loaded_at, reason) and the
+    rows that break no rule as ``clean_order_headers`` and ``clean_order_lines``
+    for the load; returns the quarantine table read back.  Outputs are
+    overwritten whole, so a rerun gives the same tables.
+    """
+    star = Star.read(spark, data_dir)
+    base = out_dir.rstrip("/")
+    quality.quarantine_rows(star).write.mode("overwrite").parquet(f"{base}/quarantine")
+    headers, lines = quality.clean_rows(star)
+    headers.write.mode("overwrite").parquet(f"{base}/clean_order_headers")
+    lines.write.mode("overwrite").parquet(f"{base}/clean_order_lines")
+    return spark.read.parquet(f"{base}/quarantine")

@@ -85,7 +85,10 @@ def constraint_violations(spark, data_dir):
 
 
 def quarantine_invalid_rows(spark, data_dir):
-    return quality.quarantine_rows(_star(spark, data_dir))
+    """Write quarantined and clean rows under the shared folder; return the quarantine."""
+    from shelfmark.plans import jobs
+    from shelfmark.session import run_dir
+    return jobs.quarantine_invalid_rows(spark, data_dir, run_dir(spark, "quarantine"))
 
 
 # ---- time KPIs and BI views --------------------------------------------------

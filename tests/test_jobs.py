@@ -56,3 +56,18 @@ def test_nightly_refresh_alerts_come_from_the_same_snapshot(spark, sf0001):
     prof = jobs.read_nightly(spark, base, "profile")
     assert alerts.join(prof, "shop_id", "left_anti").count() == 0
     assert sum(r.cases for r in summary) == alerts.count()
+
+
+def test_quarantine_splits_every_distinct_row(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    bad = jobs.quarantine_invalid_rows(spark, sf0001, out)
+    star = Star.read(spark, sf0001)
+    clean_h = spark.read.parquet(os.path.join(out, "clean_order_headers"))
+    bad_h = bad.filter(F.col("source") == "order_headers").select("order_id", "loaded_at").distinct()
+    assert clean_h.count() + bad_h.count() == star.order_headers.distinct().count()
+    clean_l = spark.read.parquet(os.path.join(out, "clean_order_lines"))
+    bad_l = bad.filter(F.col("source") == "order_lines").select("order_id", "line").distinct()
+    assert clean_l.count() + bad_l.count() == star.order_lines.distinct().count()
+    assert bad.filter(F.col("reason") == "bad_channel").join(
+        star.order_headers.filter(F.col("order_channel").isin("presale", "whatsapp", "counter", "web")),
+        ["order_id", "loaded_at"]).count() == 0
