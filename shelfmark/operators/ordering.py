@@ -15,8 +15,12 @@ computes them in three distributed steps:
    last value), prefix-sum those few rows per group, and join the offsets
    back.  The bucket table has at most ``buckets + groups`` rows.
 
-Both uses of the range-partitioned rows come from one shuffle, which Spark
-reuses inside the query, so every row sees the offsets of its own bucket.
+The locally numbered rows are materialised once with a reliable
+``checkpoint()`` in the shared checkpoint folder before the bucket table is
+derived from them.  Range bounds are sampled at run time, so two separate
+evaluations could place a row in different buckets; reading one stored copy
+for both the offsets and the rows keeps them consistent, also when tasks or
+executors are lost and rerun.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import shared_dir
+
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
 
@@ -61,6 +67,8 @@ def global_positions(df: DataFrame, order: Order, *, partition_by: Sequence[str]
         cols["_lrank"] = F.rank().over(value_w)
         cols["_ldense"] = F.dense_rank().over(value_w)
     local = ranged.withColumns(cols)
+    shared_dir(spark)
+    local = local.checkpoint(eager=True)
 
     aggs = [F.count(F.lit(1)).alias("_bn")]
     if cumulate:

@@ -27,6 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelfmark.functions import dates
 from shelfmark.operators import kpis
 from shelfmark.plans import storage
+from shelfmark.session import shared_dir
 from shelfmark.sources import schemas
 from shelfmark.sources.star import Star, current_orders
 
@@ -81,6 +82,7 @@ def upsert_current_orders(spark: SparkSession, batch: DataFrame, state_dir: str)
     rows = rows.unionByName(placeholders.select(*HEADER_COLUMNS, "year_month"))
     # Materialise in the shared checkpoint folder before the overwrite replaces the
     # partitions this plan reads.
+    shared_dir(spark)
     rows = rows.checkpoint(eager=True)
     _dynamic_overwrite(rows, state_dir)
     return months
