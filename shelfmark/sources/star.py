@@ -6,9 +6,9 @@ reader.
 
 Scale notes
 -----------
-* Current orders: one ``groupBy(order_id)`` keeps the header version with
-  the greatest ``loaded_at`` (max of a struct led by ``loaded_at``), so the
-  result is deterministic and needs a single shuffle on ``order_id``.
+* Current orders: a ``row_number`` over ``order_id`` by ``loaded_at``
+  descending keeps the latest header version; Spark limits each order to one
+  row before the shuffle and reads only the header columns a query uses.
 * Lines: exact repeats collapse with ``distinct``; the rows are first
   hash-partitioned on ``order_id`` so the distinct needs no second shuffle
   and the join with current orders reuses the same partitioning.
@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dates, money
@@ -56,14 +56,14 @@ def distinct_lines(raw_lines: DataFrame) -> DataFrame:
 def current_orders(headers: DataFrame) -> DataFrame:
     """For each order_id, the header version with the latest loaded_at.
 
-    Versions equal in (order_id, loaded_at) are copies, so taking the
-    maximum of a struct led by loaded_at picks one well-defined row.
+    Versions equal in (order_id, loaded_at) are copies, so the first row of
+    each order by loaded_at descending is well defined.  Written as a
+    row_number filter, Spark keeps only the first row per order before the
+    shuffle (window group limit) and prunes header columns a query does not use.
     """
-    latest = F.max(F.struct("loaded_at", "order_date", "shop_id", "rep_id",
-                            "order_channel", "status")).alias("v")
-    return (headers.groupBy("order_id").agg(latest)
-            .select("order_id", "v.order_date", "v.shop_id", "v.rep_id",
-                    "v.order_channel", "v.status", "v.loaded_at"))
+    latest = Window.partitionBy("order_id").orderBy(F.col("loaded_at").desc())
+    return (headers.withColumn("_v", F.row_number().over(latest)).filter(F.col("_v") == 1)
+            .select("order_id", "order_date", "shop_id", "rep_id", "order_channel", "status", "loaded_at"))
 
 
 @dataclass
