@@ -39,6 +39,27 @@ def _sort_exprs(order: Order) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
+def local_numbering(df: DataFrame, order: Order, *, partition_by: Sequence[str] = (),
+                    cumulate: str | None = None, rank_on: str | None = None,
+                    buckets: int = 8) -> DataFrame:
+    """Step 1 and 2: range buckets on the full sort key and numbering inside each bucket."""
+    groups = list(partition_by)
+    sort = [F.col(g).asc() for g in groups] + _sort_exprs(order)
+    nb = buckets
+    ranged = df.repartitionByRange(nb, *sort).withColumn("_bucket", F.spark_partition_id())
+    local_w = Window.partitionBy("_bucket", *groups).orderBy(*_sort_exprs(order))
+    cols = {"_lpos": F.row_number().over(local_w)}
+    if cumulate:
+        cols["_lcum"] = F.sum(cumulate).over(local_w.rowsBetween(Window.unboundedPreceding, 0))
+    if rank_on:
+        rank_dir = _sort_exprs(order)[:1]
+        value_w = Window.partitionBy("_bucket", *groups).orderBy(*rank_dir)
+        cols["_lrank"] = F.rank().over(value_w)
+        cols["_ldense"] = F.dense_rank().over(value_w)
+    local = ranged.withColumns(cols)
+    return local
+
+
 def global_positions(df: DataFrame, order: Order, *, partition_by: Sequence[str] = (),
                      cumulate: str | None = None, rank_on: str | None = None,
                      buckets: int | None = None) -> DataFrame:
@@ -54,19 +75,9 @@ def global_positions(df: DataFrame, order: Order, *, partition_by: Sequence[str]
     spark = df.sparkSession
     nb = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
-    sort = [F.col(g).asc() for g in groups] + _sort_exprs(order)
 
-    ranged = df.repartitionByRange(nb, *sort).withColumn("_bucket", F.spark_partition_id())
-    local_w = Window.partitionBy("_bucket", *groups).orderBy(*_sort_exprs(order))
-    cols = {"_lpos": F.row_number().over(local_w)}
-    if cumulate:
-        cols["_lcum"] = F.sum(cumulate).over(local_w.rowsBetween(Window.unboundedPreceding, 0))
-    if rank_on:
-        rank_dir = [e for e in _sort_exprs(order)][:1]
-        value_w = Window.partitionBy("_bucket", *groups).orderBy(*rank_dir)
-        cols["_lrank"] = F.rank().over(value_w)
-        cols["_ldense"] = F.dense_rank().over(value_w)
-    local = ranged.withColumns(cols)
+    local = local_numbering(df, order, partition_by=groups, cumulate=cumulate, rank_on=rank_on,
+                            buckets=nb)
     shared_dir(spark)
     local = local.checkpoint(eager=True)
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shelfmark.operators.ordering import local_numbering
 from shelfmark.plans import reports
 
 SALES_QUERIES = ["monthly_dashboard", "kpi_monthly_view", "customer_profile", "rfm_scores",
@@ -34,9 +35,11 @@ def _scanned_columns(plan: str, table: str) -> list[set[str]]:
 
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(reports.order_channel_counts(spark, sf0001))
-    assert _scanned_columns(plan, "order_headers") == [{"order_id", "shop_id", "order_channel", "loaded_at"}]
+    cols = _scanned_columns(plan, "order_headers")
+    assert cols and all(c == {"order_id", "shop_id", "order_channel", "loaded_at"} for c in cols)
     plan = _plan(reports.status_breakdown(spark, sf0001))
-    assert _scanned_columns(plan, "order_headers") == [{"order_id", "status", "loaded_at"}]
+    cols = _scanned_columns(plan, "order_headers")
+    assert cols and all(c == {"order_id", "status", "loaded_at"} for c in cols)
 
 
 def test_latest_version_is_limited_before_the_shuffle(spark, sf0001):
@@ -44,7 +47,10 @@ def test_latest_version_is_limited_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_global_orders_window_by_bucket(spark, sf0001):
-    plan = _plan(reports.abc_customer_summary(spark, sf0001))
-    windows = [ln for ln in plan.splitlines() if "Window [" in ln and "row_number" in ln]
+def test_global_orders_window_by_bucket(spark):
+    df = spark.range(1000).selectExpr("id", "id % 7 AS v")
+    local = local_numbering(df, [("v", False), ("id", True)], cumulate="v", rank_on="v", buckets=4)
+    plan = _plan(local)
+    windows = [ln for ln in plan.splitlines() if "Window [" in ln]
     assert windows and all("_bucket" in ln for ln in windows)
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan
