@@ -92,27 +92,30 @@ def _ids_text(ids) -> F.Column:
     return F.array_join(F.transform(F.sort_array(ids), lambda x: x.cast("string")), ",")
 
 
-def duplicate_names(shops: DataFrame, n: int = 15, with_towns: bool = True,
-                    count_name: str = "shops") -> DataFrame:
-    """Names (ignoring case and accents) held by more than one shops row.
-
-    Groups are counted first and only the ``n`` largest collect their ids,
-    so the id lists built are exactly the ones reported.
+def duplicate_names(df: DataFrame, n: int = 15, with_towns: bool = True,
+                    count_name: str = "shops", name_col: str = "legal_name", id_col: str = "shop_id",
+                    attr_col: str = "town") -> DataFrame:
+    """Names (ignoring case and accents) held by more than one row of ``df``.
+
+    Per name group: the smallest name by code point, the row count, the ids
+    in numeric order and (optionally) the distinct ``attr_col`` values in
+    code-point order.  Groups are counted first and only the ``n`` largest
+    collect their ids, so the lists built are exactly the ones reported.
     """
-    keyed = shops.withColumn("_key", folded_name(F.col("legal_name")))
+    keyed = df.withColumn("_key", folded_name(F.col(name_col)))
     groups = (keyed.groupBy("_key")
-              .agg(F.count(F.lit(1)).alias(count_name), F.min("legal_name").alias("name"))
+              .agg(F.count(F.lit(1)).alias(count_name), F.min(name_col).alias("name"))
               .filter(F.col(count_name) > 1)
               .orderBy(F.col(count_name).desc(), "name", "_key").limit(n))
     members = keyed.join(groups.select("_key"), "_key", "left_semi")
-    aggs = [F.collect_list("shop_id").alias("_ids")]
+    aggs = [F.collect_list(id_col).alias("_ids")]
     if with_towns:
-        aggs.append(F.collect_set("town").alias("_towns"))
+        aggs.append(F.collect_set(attr_col).alias("_attrs"))
     lists = members.groupBy("_key").agg(*aggs)
     out = groups.join(lists, "_key")
-    cols = ["name", count_name, _ids_text(F.col("_ids")).alias("shop_ids")]
+    cols = ["name", count_name, _ids_text(F.col("_ids")).alias(f"{id_col}s")]
     if with_towns:
-        cols.append(F.array_join(F.sort_array("_towns"), ",").alias("towns"))
+        cols.append(F.array_join(F.sort_array("_attrs"), ",").alias(f"{attr_col}s"))
     return out.select(*cols).orderBy(F.col(count_name).desc(), "name")
 
 

@@ -132,3 +132,10 @@ def test_top_products_share_uses_the_total_before_the_limit(spark):
     star = make_star(spark, headers, lines)
     rows = ranking.top_products(star.delivered_sales, n=15).collect()
     assert len(rows) == 15 and all(r.share_pct == Decimal("5.00") for r in rows)
+
+
+def test_distinct_baskets_count_orders(spark):
+    star = make_star(spark, [(1, D(2024, 1, 1), 7, "delivered")],
+                     [(1, 1, 10, 1, 1, 0, 0), (1, 2, 10, 1, 1, 0, 0), (1, 3, 20, 1, 1, 0, 0)])
+    pairs = basket.pair_counts(basket.basket_counts(star.lines, distinct_baskets=True)).collect()
+    assert [(r.a, r.b, r.together) for r in pairs] == [(10, 20, 1)]
