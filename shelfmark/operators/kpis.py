@@ -158,3 +158,25 @@ def customer_revenue(delivered_sales: DataFrame) -> DataFrame:
     return (orders.groupBy("shop_id").agg(F.sum("net").cast("decimal(20,2)").alias("revenue"),
                                           F.count(F.lit(1)).alias("orders"))
             .orderBy("shop_id"))
+
+
+def zone_monthly_kpis(delivered_sales: DataFrame) -> DataFrame:
+    """Per shop zone and month: orders, buying shops, revenue, margin % and ticket.
+
+    Shops without a zone are reported under 'unassigned' so their sales are
+    not lost from the zone totals.
+    """
+    s = delivered_sales.withColumns({
+        "year_month": dates.year_month(F.col("order_date")),
+        "zone": F.coalesce(F.col("zone"), F.lit("unassigned")),
+    })
+    o = order_grain(s, "zone", "year_month")
+    m = o.groupBy("zone", "year_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("shop_id").alias("buyers"),
+        F.sum("net").alias("R"), F.sum("margin").alias("M"))
+    return m.select(
+        "zone", "year_month", "orders", "buyers",
+        rounded(F.col("R"), 0, 18).alias("revenue"),
+        pct(F.col("M"), F.col("R"), 1, 7).alias("margin_pct"),
+        rounded(ratio(F.col("R"), F.col("orders")), 0, 18).alias("avg_ticket"),
+    ).orderBy("zone", "year_month")

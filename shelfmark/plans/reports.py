@@ -116,6 +116,11 @@ def kpi_monthly_view(spark, data_dir):
     return kpis.kpi_monthly_view(_star(spark, data_dir).delivered_sales)
 
 
+def zone_monthly_kpis(spark, data_dir):
+    """Monthly delivered KPIs per shop zone, to compare sales areas over time."""
+    return kpis.zone_monthly_kpis(_star(spark, data_dir).delivered_sales)
+
+
 def orders_in_period(spark, data_dir, start="2025-06-01", end="2025-07-01"):
     return kpis.orders_in_period(_star(spark, data_dir).orders, start, end)
 
