@@ -137,6 +137,9 @@ def run_order_stream(spark: SparkSession, source_dir: str, work_dir: str, star:
 
     ``work_dir`` holds the stream checkpoint, the current-orders table and the
     boards.  Rerunning with the same ``work_dir`` resumes from the checkpoint.
+    ``star`` supplies the static lines, shops, products and reps for the KPI
+    board; pass ``Star.read_clean`` of a stored clean star so each micro-batch
+    reads measured, de-duplicated lines instead of recomputing them.
     """
     base = work_dir.rstrip("/")
     state_dir = f"{base}/current_orders"
