@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import (alerts, approx, basket, cohorts, kpis, pareto, patterns, profile,
                                  quality, ranking, rfm, transforms)
 from shelfmark.sources.star import Star, sales_view as _sales_view
-from shelfmark.functions.money import rounded
+from shelfmark.operators.ordering import global_positions
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -216,17 +216,23 @@ def rep_portfolio_review(spark, data_dir):
 
 
 def customer_scorecard(spark, data_dir):
-    """RFM segment, ABC class and activity of every buying shop, for account reviews."""
+    """RFM segment, ABC class and activity of every buying shop, for account reviews.
+
+    The ABC class is computed from the scored shops' delivered margin (the
+    RFM monetary value), so the sales rows are aggregated per shop once.
+    """
     s = _star(spark, data_dir)
-    scores = _rfm(s).select("shop_id", "legal_name", "channel", "segment", "code", "orders",
-                            "revenue", F.col("monetary").alias("margin"), "recency_days")
-    classes = pareto.classify_shops(s.delivered_sales).select("shop_id", F.col("class").alias("abc_class"))
+    scores = _rfm(s)
+    g = global_positions(scores.select("shop_id", "monetary"), [("monetary", False), ("shop_id", True)],
+                                cumulate="monetary")
+    classes = g.select("shop_id", pareto.abc_class(
+        F.try_divide(F.col("_cum") * 100, F.col("_total"))).alias("abc_class"))
     cats = (s.delivered_sales.select("shop_id", "category").distinct()
             .groupBy("shop_id").agg(F.count(F.lit(1)).alias("categories")))
     out = scores.join(classes, "shop_id").join(cats, "shop_id")
     return out.select("shop_id", "legal_name", "channel", "segment", "code", "abc_class",
-                      F.col("orders").cast("bigint").alias("orders"), "revenue", "margin",
-                      F.col("recency_days").alias("idle_days"),
+                      F.col("orders").cast("bigint").alias("orders"), "revenue",
+                      F.col("monetary").alias("margin"), F.col("recency_days").alias("idle_days"),
                       F.col("categories").cast("bigint").alias("categories")).orderBy("shop_id")
 
 
