@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import (alerts, approx, basket, cohorts, kpis, pareto, patterns, profile,
                                  quality, ranking, rfm, transforms)
-from shelfmark.sources.star import Star, sales_view as _sales_view
 from shelfmark.operators.ordering import global_positions
+from shelfmark.plans import jobs as _jobs
+from shelfmark.session import run_dir as _run_dir
+from shelfmark.sources.star import Star, sales_view as _sales_view
+from shelfmark.streaming import orders_stream as _stream
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -86,9 +89,7 @@ def constraint_violations(spark, data_dir):
 
 def quarantine_invalid_rows(spark, data_dir):
     """Write quarantined and clean rows under the shared folder; return the quarantine."""
-    from shelfmark.plans import jobs
-    from shelfmark.session import run_dir
-    return jobs.quarantine_invalid_rows(spark, data_dir, run_dir(spark, "quarantine"))
+    return _jobs.quarantine_invalid_rows(spark, data_dir, _run_dir(spark, "quarantine"))
 
 
 # ---- time KPIs and BI views --------------------------------------------------
@@ -408,9 +409,6 @@ def approx_ticket_percentiles(spark, data_dir):
 # ---- jobs that write ------------------------------------------------------------------------------
 # Each run writes under a new folder in the cluster's shared folder
 # (``spark.checkpoint.dir``) and returns what it wrote, read back.
-from shelfmark.plans import jobs as _jobs
-from shelfmark.session import run_dir as _run_dir
-from shelfmark.streaming import orders_stream as _stream
 
 
 def load_star(spark, data_dir):
