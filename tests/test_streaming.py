@@ -57,3 +57,17 @@ def test_upsert_is_idempotent_and_ignores_older_versions(spark, sf0001):
     got = st.read_current_orders(spark, state)
     want = star.orders
     assert compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*st.HEADER_COLUMNS).collect()]) == []
+
+
+def test_streams_on_tables_with_repeats_and_late_rows(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        import pytest
+        pytest.skip("odd tables not found")
+    from shelfmark.plans import reports
+    star = Star.read(spark, folder)
+    got = reports.monthly_kpi_stream(spark, folder).collect()
+    want = kpis.kpi_monthly_view(star.delivered_sales).drop("year", "month").collect()
+    assert compare([tuple(r) for r in got], [tuple(r) for r in want]) == []
+    upserted = reports.order_upsert(spark, folder).collect()
+    assert compare([tuple(r) for r in upserted], [tuple(r) for r in star.orders.collect()]) == []
