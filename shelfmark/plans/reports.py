@@ -443,10 +443,15 @@ HEADERS_FILE = "order_headers.parquet"
 
 
 def monthly_kpi_stream(spark, data_dir):
-    """Stream the header versions of ``data_dir`` and return the maintained monthly board."""
+    """Stream the header versions of ``data_dir`` and return the maintained monthly board.
+
+    The static side (lines, shops, products, reps) is loaded once as a clean
+    star, so each micro-batch joins stored, measured, de-duplicated lines.
+    """
     work = _run_dir(spark, "monthly_kpi_stream")
-    _stream.run_order_stream(spark, data_dir, work, Star.read(spark, data_dir),
-                             boards=("kpi",), pattern=HEADERS_FILE)
+    _jobs.load_star(spark, data_dir, f"{work}/star")
+    static = Star.read_clean(spark, f"{work}/star")
+    _stream.run_order_stream(spark, data_dir, work, static, boards=("kpi",), pattern=HEADERS_FILE)
     return _stream.read_kpi_board(spark, work)
 
 
