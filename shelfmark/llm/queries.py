@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import language_id, mixing, pieces, pseudonyms, quality_rules
+from shelfmark.llm import language_id, mixing, near_duplicates, pieces, pseudonyms, quality_rules
 from shelfmark.llm.tables import read_table
 
 KEY_SETTING = "spark.shelfmark.pseudonymKey"
@@ -30,6 +30,11 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document and whether it is the one kept."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality ledger of every document with the verdicts of the base and the current policy."""
     ledger = quality_rules.build_ledger(read_table(spark, data_dir, "documents"))
