@@ -7,7 +7,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import language_id, mixing, near_duplicates, pieces, pseudonyms, quality_rules
+from shelfmark.llm import (
+    language_id, main_text, mixing, near_duplicates, neighbour_graph, pieces, pseudonyms, quality_rules, toxicity,
+)
 from shelfmark.llm.tables import read_table
 
 KEY_SETTING = "spark.shelfmark.pseudonymKey"
@@ -53,3 +55,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs, model).withColumn("held_out", held_out)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_documents(docs, model).withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_pages(read_table(spark, data_dir, "pages"), main_text.default_model())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbour_graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
