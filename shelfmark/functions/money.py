@@ -20,7 +20,11 @@ def rounded(expr: Column, scale: int = 0, precision: int = 18) -> Column:
 
 
 def ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL."""
+    """num / den, NULL when den is 0 or NULL.
+
+    Sums of sums have so many digits that Spark would keep 6 decimals of their
+    quotient; pass them cast to decimal(20,2) where more are needed.
+    """
     return F.try_divide(num, den)
 
 

@@ -99,7 +99,7 @@ def rep_performance(delivered_sales: DataFrame) -> DataFrame:
         F.count_distinct("shop_id").alias("active_shops"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("net").alias("R"), F.sum("margin").alias("M"))
-    m = m.withColumn("ratio", ratio(F.col("M"), F.col("R")))
+    m = m.withColumn("ratio", ratio(F.col("M").cast("decimal(20,2)"), F.col("R").cast("decimal(20,2)")))
     return m.select(
         "rep_name", "rep_zone", "active_shops", "orders",
         rounded(F.col("R"), 0, 18).alias("revenue"),

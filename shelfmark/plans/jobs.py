@@ -30,13 +30,19 @@ def table_counts(spark: SparkSession, base: str, names: list[str]) -> DataFrame:
     return out
 
 
-def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def load_star(spark: SparkSession, data_dir: str, out_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Write the clean star: dimensions as given, current orders, distinct measured lines.
 
     Orphans and out-of-list values are kept for the audits.  Each table is
     overwritten whole, so a rerun (also after a stop) leaves the same tables.
+    ``clean_dir`` names the output of :func:`quarantine_invalid_rows`; headers and
+    lines are then taken from there, without the rows set aside.
     """
     star = Star.read(spark, data_dir)
+    if clean_dir:
+        base = clean_dir.rstrip("/")
+        star = Star(spark, star.sales_reps, star.shops, star.products, star.holidays,
+                    spark.read.parquet(f"{base}/clean_order_headers"), spark.read.parquet(f"{base}/clean_order_lines"))
     tables = {
         "sales_reps": star.sales_reps, "shops": star.shops, "products": star.products,
         "holidays": star.holidays, "orders": star.orders,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import (alerts, approx, basket, cohorts, kpis, pareto, patterns, profile,
-                                 quality, ranking, rfm, transforms)
+                                 quality, ranking, rfm, transforms, trends)
 from shelfmark.operators.ordering import global_positions
 from shelfmark.plans import jobs as _jobs
 from shelfmark.session import run_dir as _run_dir
@@ -265,8 +265,7 @@ def customer_scorecard(spark, data_dir):
     scores = _rfm(s)
     g = global_positions(scores.select("shop_id", "monetary"), [("monetary", False), ("shop_id", True)],
                                 cumulate="monetary")
-    classes = g.select("shop_id", pareto.abc_class(
-        F.try_divide(F.col("_cum") * 100, F.col("_total"))).alias("abc_class"))
+    classes = g.select("shop_id", pareto.abc_class(F.col("_cum"), F.col("_total")).alias("abc_class"))
     cats = (s.delivered_sales.select("shop_id", "category").distinct()
             .groupBy("shop_id").agg(F.count(F.lit(1)).alias("categories")))
     out = scores.join(classes, "shop_id").join(cats, "shop_id")
@@ -521,6 +520,43 @@ def table_footprint(spark, data_dir):
     return _jobs.table_footprint(spark, data_dir)
 
 
+def category_price_drift(spark, data_dir):
+    """Change of each category's average unit price, price rises apart from mix."""
+    return trends.category_price_drift(_star(spark, data_dir).delivered_sales)
+
+
+def shop_channel_migration(spark, data_dir):
+    """Shops that moved spend between order channels from one year to the next."""
+    s = _star(spark, data_dir)
+    return trends.shop_channel_migration(s.delivered_sales, s.as_of())
+
+
+def holiday_effect(spark, data_dir):
+    """Revenue next to holidays against the same weekday in normal weeks."""
+    s = _star(spark, data_dir)
+    return trends.holiday_effect(s.delivered_sales, s.holidays)
+
+
+def rep_zone_coverage(spark, data_dir):
+    """Shops and revenue served across zone borders, per rep zone."""
+    s = _star(spark, data_dir)
+    return trends.rep_zone_coverage(s.delivered_sales, s.sales_reps)
+
+
+def sql_views(spark, data_dir):
+    """Register the views sales, rfm_scores, kpi_monthly_view and profile_alerts; list what each holds."""
+    views = {"sales": sales_view, "rfm_scores": rfm_scores, "kpi_monthly_view": kpi_monthly_view,
+             "profile_alerts": profile_alerts}
+    listed = None
+    for name, report in views.items():
+        report(spark, data_dir).createOrReplaceTempView(name)
+        view = spark.table(name)
+        row = view.agg(F.lit(name).alias("view"), F.count(F.lit(1)).alias("rows"),
+                       F.lit(",".join(view.columns)).alias("column_names"))
+        listed = row if listed is None else listed.unionByName(row)
+    return listed
+
+
 HEADERS_FILE = "order_headers.parquet"
 
 

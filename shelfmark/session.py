@@ -8,17 +8,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "shelfmark") -> SparkSession:
     """A session with the settings the analyses are tuned for.
 
     AQE re-plans joins from runtime sizes (small sides become broadcasts,
-    skewed partitions are split) and coalesces small shuffle partitions.
+    skewed partitions are split) and coalesces small shuffle partitions.  The
+    master and the number of shuffle partitions stay the cluster's own unless given.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,8 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the session
-    names none (a local run) is a fresh folder made and registered.
+    It is the folder named by ``spark.checkpoint.dir``.  A local run that names
+    none gets a fresh folder; a cluster must name one, as its executors cannot
+    see the driver's own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="shelfmark-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

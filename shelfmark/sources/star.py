@@ -49,8 +49,12 @@ def with_line_measures(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw_lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeats collapsed, partitioned by order_id."""
-    return raw_lines.repartition("order_id").distinct()
+    """Order lines with repeats collapsed, partitioned by order_id.
+
+    Rows equal in (order_id, line) are copies, so the key alone decides and
+    columns that a query does not use never move.
+    """
+    return raw_lines.repartition("order_id").dropDuplicates(["order_id", "line"])
 
 
 def current_orders(headers: DataFrame) -> DataFrame:

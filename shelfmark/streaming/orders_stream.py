@@ -3,38 +3,31 @@
 Header versions arrive late (weeks after the order), repeated, and with
 status changes.  Each micro-batch goes through ``foreachBatch``:
 
-1. **Upsert.** The batch is merged into the current-orders table, stored as
-   Parquet partitioned by order month.  Only the months the batch touches
-   (its rows' months and the months of the versions they replace) are
-   rewritten, with Spark's dynamic partition overwrite.  Newest
-   ``loaded_at`` wins, so applying a batch twice, or a batch of older
-   versions, changes nothing; a restart that replays the last batch from
-   the checkpoint converges to the same table.
-2. **Boards.** The monthly KPI board and the daily status board are
-   recomputed for the touched months only and written the same way.  A
-   month that loses all its rows keeps a placeholder row (NULL key) so the
-   overwrite clears it; readers drop placeholders.
-
-Lateness has no limit: a late version simply rewrites its own month.
+1. **Log.** The batch's versions are written to a folder of their own, named by
+   the batch.  Nothing stored is ever overwritten by another batch; a batch that was
+   stopped half way has no commit marker, is not read, and is written again on
+   replay.  Current orders are the newest version of each order in the log.
+2. **Boards.** The monthly KPI board and the daily status board are recomputed
+   for the months that any version of the batch's orders names.  The log keeps
+   old versions, so a replayed batch finds the same months again, also those an
+   order has moved out of.  A month that loses all its rows keeps a placeholder row
+   (NULL key) so the overwrite clears it; readers drop placeholders.
+
+Lateness has no limit: a late version simply refreshes its own month.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.functions import dates
 from shelfmark.operators import kpis
 from shelfmark.plans import storage
-from shelfmark.session import shared_dir
 from shelfmark.sources import schemas
 from shelfmark.sources.star import Star, current_orders
 
 HEADER_COLUMNS = [f.name for f in schemas.ORDER_HEADERS.fields]
-# Stored with the month as a partition column; read with this schema so the
-# 'YYYY-MM' folder values stay strings instead of being inferred as dates.
-STATE_SCHEMA = StructType(schemas.ORDER_HEADERS.fields + [StructField("year_month", StringType())])
 KPI_BOARD_SCHEMA = ("year_month string, orders bigint, buyers bigint, units bigint, gross decimal(18,2), "
                     "net decimal(18,2), discounts decimal(18,2), margin decimal(18,2), "
                     "margin_pct decimal(7,2), avg_ticket decimal(18,2)")
@@ -42,8 +35,13 @@ STATUS_BOARD_SCHEMA = ("year_month string, order_date date, orders bigint, deliv
                        "cancelled bigint, pending bigint")
 
 
-def _read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(state_dir)
+def read_versions(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every header version of the committed batches."""
+    base = log_dir.rstrip("/")
+    batches = [f"{base}/{name}" for name in storage.committed_versions(spark, base)]
+    if not batches:
+        return spark.createDataFrame([], schemas.ORDER_HEADERS)
+    return spark.read.schema(schemas.ORDER_HEADERS).parquet(*batches)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
@@ -56,41 +54,26 @@ def _touched_months(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("year_month").distinct().collect())
 
 
-def upsert_current_orders(spark: SparkSession, batch: DataFrame, state_dir: str) -> list[str]:
-    """Merge header versions into the current-orders table; return the months rewritten."""
-    b = batch.select(*HEADER_COLUMNS).distinct()
-    ids = b.select("order_id").distinct()
-    # Partition overwrites commit without a _SUCCESS marker; an existing folder
-    # holds only committed partitions (uncommitted output stays in staging).
-    if storage.exists(spark, state_dir):
-        state = _read_state(spark, state_dir).filter(F.col("order_id").isNotNull())
-        prev = state.join(ids, "order_id", "left_semi")
-        merged = current_orders(prev.select(*HEADER_COLUMNS).unionByName(b))
-        merged = merged.withColumn("year_month", dates.year_month(F.col("order_date")))
-        months = _touched_months(prev.select("year_month").unionByName(merged.select("year_month")))
-        keep = (state.filter(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti"))
-        rows = keep.unionByName(merged)
-    else:
-        merged = current_orders(b).withColumn("year_month", dates.year_month(F.col("order_date")))
-        months = _touched_months(merged)
-        rows = merged
-    if not months:
-        return months
-    placeholders = spark.createDataFrame([(m,) for m in months], "year_month string")
-    for c in HEADER_COLUMNS:
-        placeholders = placeholders.withColumn(c, F.lit(None).cast(schemas.ORDER_HEADERS[c].dataType))
-    rows = rows.unionByName(placeholders.select(*HEADER_COLUMNS, "year_month"))
-    # Materialise in the shared checkpoint folder before the overwrite replaces the
-    # partitions this plan reads.
-    shared_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    _dynamic_overwrite(rows, state_dir)
-    return months
-
-
-def read_current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-orders table maintained by :func:`upsert_current_orders`."""
-    return _read_state(spark, state_dir).filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS)
+def upsert_current_orders(spark: SparkSession, batch: DataFrame, log_dir: str, batch_id: int | None = None) -> list[str]:
+    """Add a batch of header versions to the log; return every month its orders have been in.
+
+    The same ``batch_id`` replaces its earlier attempt.
+    """
+    name = storage.new_version() if batch_id is None else f"batch-{batch_id:020d}"
+    batch.select(*HEADER_COLUMNS).distinct().write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{name}")
+    stored = spark.read.schema(schemas.ORDER_HEADERS).parquet(f"{log_dir.rstrip('/')}/{name}")
+    versions = read_versions(spark, log_dir).join(stored.select("order_id").distinct(), "order_id", "left_semi")
+    return _touched_months(versions.select(dates.year_month(F.col("order_date")).alias("year_month")))
+
+
+def read_current_orders(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The newest version of every order in the log."""
+    return current_orders(read_versions(spark, log_dir)).select(*HEADER_COLUMNS)
+
+
+def _orders_of(spark: SparkSession, log_dir: str, months: list[str]) -> DataFrame:
+    month = dates.year_month(F.col("order_date"))
+    return read_current_orders(spark, log_dir).withColumn("year_month", month).filter(F.col("year_month").isin(months))
 
 
 def _month_frame(spark: SparkSession, months: list[str]) -> DataFrame:
@@ -100,8 +83,7 @@ def _month_frame(spark: SparkSession, months: list[str]) -> DataFrame:
 def refresh_kpi_board(spark: SparkSession, star: Star, state_dir: str, board_dir: str,
                       months: list[str]) -> None:
     """Recompute the monthly delivered-sales KPIs of ``months`` from current orders."""
-    orders = (_read_state(spark, state_dir).filter(F.col("year_month").isin(months))
-              .filter(F.col("order_id").isNotNull()).select(*HEADER_COLUMNS))
+    orders = _orders_of(spark, state_dir, months).select(*HEADER_COLUMNS)
     live = Star(spark, star.sales_reps, star.shops, star.products, star.holidays,
                 star.order_headers, star.order_lines, clean_orders=orders, clean_lines=star.lines)
     view = kpis.kpi_monthly_view(live.delivered_sales).drop("year", "month")
@@ -111,8 +93,7 @@ def refresh_kpi_board(spark: SparkSession, star: Star, state_dir: str, board_dir
 
 def refresh_status_board(spark: SparkSession, state_dir: str, board_dir: str, months: list[str]) -> None:
     """Recompute per-day order counts by current status for ``months``."""
-    orders = (_read_state(spark, state_dir).filter(F.col("year_month").isin(months))
-              .filter(F.col("order_id").isNotNull()))
+    orders = _orders_of(spark, state_dir, months)
     s = F.col("status")
     days = orders.groupBy("year_month", "order_date").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -145,7 +126,7 @@ def run_order_stream(spark: SparkSession, source_dir: str, work_dir: str, star:
     state_dir = f"{base}/current_orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = upsert_current_orders(spark, batch, state_dir)
+        months = upsert_current_orders(spark, batch, state_dir, batch_id)
         if not months:
             return
         if "kpi" in boards and star is not None:
