@@ -16,6 +16,8 @@ DECAY = 0.5
 LETTERS = 64
 #: Longer words are read in overlapping stretches of this many characters.
 STRETCH = 14
+#: Numbers that a projection gathers at a time.
+GATHERED = 4_000_000
 _TRIPLES = {n: np.array(list(itertools.combinations(range(n), 3))) for n in range(3, STRETCH + 1)}
 
 
@@ -64,10 +66,11 @@ def project(texts: list[str], table: np.ndarray) -> np.ndarray:
     """Product of each text's unit feature vector with the columns of ``table``."""
     out = np.zeros((len(texts), table.shape[1]), np.float32)
     for places, numbers, weights in features(texts):
-        for at in range(0, len(places), 2000):
-            part = numbers[at:at + 2000]
+        step = max(1, GATHERED // (numbers.shape[1] * table.shape[1]))
+        for at in range(0, len(places), step):
+            part = numbers[at:at + step]
             values = np.einsum("nt...,t->n...", table[part], weights.astype(np.float32))
-            out[places[at:at + 2000]] = values / norms(part, weights)[:, None]
+            out[places[at:at + step]] = values / norms(part, weights)[:, None]
     return out
 
 
@@ -77,4 +80,5 @@ def vectors(texts: list[str]) -> np.ndarray:
     for places, numbers, weights in features(texts):
         for place, row in zip(places, numbers):
             np.add.at(table[:, place], row, weights)
-    return table / np.maximum(np.linalg.norm(table, axis=0), 1e-9)
+    table /= np.maximum(np.sqrt(np.einsum("ij,ij->j", table, table)), 1e-9)
+    return table

@@ -107,6 +107,7 @@ def fit(witnesses: list[str], clean: list[str], landmarks: int = 160, rounds: in
     negative = [p for w in clean for p in kernel.stretches(w)]
     anchors = kernel.vectors(positive[:landmarks // 2])
     nearness = kernel.project(negative, anchors).max(axis=1)
+    del anchors
     chosen = np.unique(np.r_[np.argsort(-nearness)[:4000], rng.choice(len(negative), min(4000, len(negative)), False)])
     marks = positive[:landmarks // 2] + [negative[i] for i in np.argsort(-nearness)[:landmarks // 2]]
     table = kernel.vectors(marks)
@@ -118,7 +119,7 @@ def fit(witnesses: list[str], clean: list[str], landmarks: int = 160, rounds: in
     for _ in range(rounds):
         bad = kernel.project([negative[i] for i in chosen], table) @ whiten
         w = support_vector(np.r_[good, bad], np.r_[np.ones(len(good)), -np.ones(len(bad))])
-        weights = (table @ (whiten @ w[:-1]))[:, None].astype(np.float32)
+        weights = (table @ (whiten @ w[:-1]).astype(np.float32))[:, None]
         worst = kernel.project(negative, weights)[:, 0]
         chosen = np.union1d(chosen, np.argsort(-worst)[:2000])
     return ToxicityModel(weights, float(w[-1]))
