@@ -60,6 +60,13 @@ def local_numbering(df: DataFrame, order: Order, *, partition_by: Sequence[str]
     return local
 
 
+def _join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL, so that rows of a NULL group find their offsets."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def global_positions(df: DataFrame, order: Order, *, partition_by: Sequence[str] = (),
                      cumulate: str | None = None, rank_on: str | None = None,
                      buckets: int | None = None) -> DataFrame:
@@ -112,9 +119,9 @@ def global_positions(df: DataFrame, order: Order, *, partition_by: Sequence[str]
                  .unionByName(stats.select(*groups, F.col("_vlast").alias("_v"),
                                            (F.col("_off") + F.col("_lastrank")).alias("_p")))
                  .groupBy(*groups, "_v").agg(F.min("_p").alias("_fp")))
-        stats = stats.join(edges.withColumnRenamed("_v", "_vfirst"), [*groups, "_vfirst"], "left")
+        stats = _join_with_nulls(stats, edges.withColumnRenamed("_v", "_vfirst"), [*groups, "_vfirst"], "left")
 
-    out = local.join(stats, ["_bucket", *groups])
+    out = _join_with_nulls(local, stats, ["_bucket", *groups], "inner")
     final = {"_pos": F.col("_off") + F.col("_lpos")}
     if cumulate:
         final["_cum"] = F.coalesce(F.col("_soff"), F.lit(0)) + F.col("_lcum")

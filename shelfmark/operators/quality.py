@@ -237,11 +237,15 @@ def quarantine_rows(star: Star) -> DataFrame:
     return headers_bad.unionByName(lines_bad)
 
 
-def clean_rows(star: Star) -> tuple[DataFrame, DataFrame]:
-    """Distinct raw header and line rows that break no rule, for the load."""
-    bad = quarantine_rows(star)
-    bad_h = bad.filter(F.col("source") == "order_headers").select("order_id", "loaded_at").distinct()
-    bad_l = bad.filter(F.col("source") == "order_lines").select("order_id", "line").distinct()
-    headers = star.order_headers.distinct().join(bad_h, ["order_id", "loaded_at"], "left_anti")
-    lines = star.order_lines.distinct().join(bad_l, ["order_id", "line"], "left_anti")
-    return headers, lines
+def clean_rows(star: Star, quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct raw header and line rows that are not in ``quarantine``, for the load.
+
+    Keys compare with NULL equal to NULL, so a bad row without a full key stays out too.
+    """
+    def without(rows: DataFrame, source: str, *keys: str) -> DataFrame:
+        bad = (quarantine.filter(F.col("source") == source)
+               .select(*[F.col(k).alias(f"_bad_{k}") for k in keys]).distinct())
+        return rows.distinct().join(bad, [F.col(k).eqNullSafe(F.col(f"_bad_{k}")) for k in keys], "left_anti")
+
+    return (without(star.order_headers, "order_headers", "order_id", "loaded_at"),
+            without(star.order_lines, "order_lines", "order_id", "line"))

@@ -142,16 +142,23 @@ def analytics_mart_build(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     """Build the whole mart in one run: clean star, then KPIs, rankings, ABC, RFM, cohorts,
     profile and alerts, each written as a table.  Returns (table, rows) of everything written.
 
-    The analyses read the stored clean star, which cuts the lineage back to
-    the raw extracts; every table is overwritten whole, so reruns converge.
+    Lines and orders are joined once: the delivered sales rows are stored and
+    every analysis reads them.  Segments and alerts come from the stored scores
+    and profile.  Every table is overwritten whole, so reruns converge.
     """
     base = out_dir.rstrip("/")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
     load_star(spark, data_dir, f"{base}/star")
     star = Star.read_clean(spark, f"{base}/star")
-    ds, as_of = star.delivered_sales, star.as_of()
-    scores = rfm.rfm_scores(ds, as_of)
-    prof = _profile_of(star)
-    mart = {
+    as_of = star.as_of()
+    ds = store("star/delivered_sales", star.delivered_sales)
+    scores = store("mart/rfm_scores", rfm.rfm_scores(ds, as_of))
+    prof = store("mart/customer_profile", profile.customer_profile(ds, star.products, as_of))
+    derived = {
         "monthly_dashboard": kpis.monthly_dashboard(ds),
         "kpi_monthly_view": kpis.kpi_monthly_view(ds),
         "rep_performance": kpis.rep_performance(ds),
@@ -160,20 +167,18 @@ def analytics_mart_build(spark: SparkSession, data_dir: str, out_dir: str) -> Da
         "abc_shops": pareto.classify_shops(ds).drop("_n", "_cum", "_total"),
         "abc_customer_summary": pareto.abc_customer_summary(ds),
         "abc_product_summary": pareto.abc_product_summary(ds, star.products),
-        "rfm_scores": scores,
         "rfm_segment_summary": rfm.rfm_segment_summary(scores),
         "cohort_counts": cohorts.cohort_counts(star.delivered_orders),
         "cohort_retention": cohorts.cohort_retention(star.delivered_orders, as_of),
         "customer_flow": cohorts.customer_flow(star.delivered_orders),
-        "customer_profile": prof,
         "profile_alerts": profile.profile_alerts(prof),
         "alert_board": alerts.alert_board(ds, star.lines, star.delivered_orders, star.shops,
                                           star.products, as_of),
     }
-    for name, df in mart.items():
-        df.write.mode("overwrite").parquet(f"{base}/mart/{name}")
-    star_counts = table_counts(spark, f"{base}/star", STAR_TABLES)
-    mart_counts = table_counts(spark, f"{base}/mart", list(mart))
+    for name, df in derived.items():
+        store(f"mart/{name}", df)
+    star_counts = table_counts(spark, f"{base}/star", [*STAR_TABLES, "delivered_sales"])
+    mart_counts = table_counts(spark, f"{base}/mart", ["rfm_scores", "customer_profile", *derived])
     return star_counts.withColumn("table", F.concat(F.lit("star."), "table")).unionByName(
         mart_counts.withColumn("table", F.concat(F.lit("mart."), "table")))
 
@@ -230,7 +235,8 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str) ->
     star = Star.read(spark, data_dir)
     base = out_dir.rstrip("/")
     quality.quarantine_rows(star).write.mode("overwrite").parquet(f"{base}/quarantine")
-    headers, lines = quality.clean_rows(star)
+    stored = spark.read.parquet(f"{base}/quarantine")
+    headers, lines = quality.clean_rows(star, stored)
     headers.write.mode("overwrite").parquet(f"{base}/clean_order_headers")
     lines.write.mode("overwrite").parquet(f"{base}/clean_order_lines")
-    return spark.read.parquet(f"{base}/quarantine")
+    return stored

@@ -71,3 +71,26 @@ def test_quarantine_splits_every_distinct_row(spark, sf0001):
     assert bad.filter(F.col("reason") == "bad_channel").join(
         star.order_headers.filter(F.col("order_channel").isin("presale", "whatsapp", "counter", "web")),
         ["order_id", "loaded_at"]).count() == 0
+
+
+def test_star_loaded_from_clean_rows_holds_no_quarantined_row(spark, sf0001):
+    clean, out = tempfile.mkdtemp(prefix="quarantine-"), tempfile.mkdtemp(prefix="star-")
+    bad = jobs.quarantine_invalid_rows(spark, sf0001, clean)
+    jobs.load_star(spark, sf0001, out, clean_dir=clean)
+    star = Star.read_clean(spark, out)
+    assert not bad.isEmpty() and not star.orders.isEmpty() and not star.lines.isEmpty()
+    assert star.orders.join(bad.filter("source = 'order_headers'"), ["order_id", "loaded_at"]).isEmpty()
+    assert star.lines.join(bad.filter("source = 'order_lines'"), ["order_id", "line"]).isEmpty()
+
+
+def test_mart_build_twice_gives_the_same_tables(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="mart-")
+    first = {r.table: r.rows for r in jobs.analytics_mart_build(spark, sf0001, out).collect()}
+    second = {r.table: r.rows for r in jobs.analytics_mart_build(spark, sf0001, out).collect()}
+    star = Star.read(spark, sf0001)
+    assert first == second and min(first.values()) >= 0
+    assert first["star.delivered_sales"] == star.delivered_sales.count()
+    profiles = spark.read.parquet(f"{out}/mart/customer_profile")
+    assert profiles.count() == star.delivered_sales.select("shop_id").distinct().count()
+    alerts = spark.read.parquet(f"{out}/mart/profile_alerts")
+    assert alerts.join(profiles, "shop_id", "left_anti").isEmpty()

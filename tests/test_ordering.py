@@ -40,6 +40,16 @@ def test_grouped_positions(spark):
     assert {r.id: r._pos for r in got.collect()} == want
 
 
+def test_rows_of_a_null_group_and_null_values_are_numbered(spark):
+    rows = [(i, None if i % 4 == 0 else i % 3, None if i % 2 else "a") for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, v long, g string").repartition(3)
+    got = global_positions(df, [("v", True), ("id", True)], partition_by=["g"], rank_on="v", buckets=5)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    want = df.select("id", F.row_number().over(w).alias("pos"),
+                     F.rank().over(Window.partitionBy("g").orderBy("v")).alias("rank"))
+    assert {(r.id, r._pos, r._rank) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
 def test_ntile_matches_sql(spark):
     for n in [1, 3, 5, 7, 13, 100]:
         df = spark.range(1, n + 1).withColumn("n", F.lit(n))
