@@ -8,8 +8,8 @@ How it scales: documents with equal sets count as one from the start.  The other
 meet in band buckets.  Within a bucket nobody is compared with everybody: each
 document is first checked against one leader of its buckets, the one whose
 sketch is nearest, and groups are formed.  A second round with other leaders
-follows.  Only documents that share a bucket and are still in different groups are
-then compared pair by pair, behind a filter on set sizes and sketches.  Every
+follows.  Documents that share a bucket and are still in different groups are then
+paired by their rarest shingles, behind a filter on set sizes and sketches.  Every
 link is confirmed on the full sets.
 
 Bands of 4 slots out of 128 miss a pair at 0.75 with a probability of 5 in a million.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm import superminhash
@@ -105,13 +105,30 @@ def _leader_pairs(buckets: DataFrame, salt: int) -> DataFrame:
             .select("a", "n.b"))
 
 
-def _crossing_pairs(buckets: DataFrame) -> DataFrame:
-    """All promising pairs that share a bucket but not a group."""
+def _crossing_pairs(buckets: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Promising pairs among the documents that share a bucket but not a group.
+
+    Two similar sets share so much that their rarest shingles cannot all differ: with
+    an overlap of k or more, the first n - k + 1 shingles of both, rarest first, have one
+    in common.  Only pairs that meet there are made.
+    """
     mixed = buckets.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")) \
         .where("lo <> hi").select("band")
-    open_ = buckets.join(mixed, "band", "left_semi")
-    return (open_.alias("x").join(open_.alias("y"), (F.col("x.band") == F.col("y.band"))
-                                  & (F.col("x.group") < F.col("y.group")) & _promising())
+    open_ = buckets.join(mixed, "band", "left_semi").drop("band").dropDuplicates(["doc_id"])
+    items = (sets.join(open_.select("doc_id", "group"), "doc_id").dropDuplicates(["doc_id"])
+             .select("doc_id", "group", F.explode("shingles").alias("shingle")))
+    spread = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"), F.min("group").alias("lo"),
+                                          F.max("group").alias("hi"))
+    rarest = Window.partitionBy("doc_id").orderBy("found", "shingle")
+    n = F.col("n_shingles")
+    first = (items.drop("group").join(spread, "shingle").withColumn("place", F.row_number().over(rarest))
+             .join(open_, "doc_id").where((F.col("place") <= n - F.ceil(n * SIMILAR / 100) + 1) & (F.col("lo") < F.col("hi")))
+             .select("shingle", "place", "doc_id", "group", "n_shingles", "sketch"))
+    first = scratch.store("rarest", first)
+    overlap = F.ceil((F.col("x.n_shingles") + F.col("y.n_shingles")) * SIMILAR / (100 + SIMILAR))
+    early = [F.col(f"{side}.place") <= F.col(f"{side}.n_shingles") - overlap + 1 for side in "xy"]
+    return (first.alias("x").join(first.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                  & (F.col("x.group") < F.col("y.group")) & early[0] & early[1] & _promising())
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
 
 
@@ -132,7 +149,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     links = None
     groups = None
     for step in range(LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(buckets, step) if step < LEADER_ROUNDS else _crossing_pairs(buckets)
+        pairs = _leader_pairs(buckets, step) if step < LEADER_ROUNDS else _crossing_pairs(buckets, sets, scratch)
         new = scratch.store(f"confirmed-{step}", _confirmed(pairs, sets))
         links = new if links is None else links.unionByName(new)
         if step and new.isEmpty():
@@ -143,7 +160,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
                          .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
             buckets = scratch.store(f"buckets-{step + 1}", regrouped)
             scratch.drop(f"buckets-{step}")
-    scratch.drop("sets")
+    scratch.drop("sets", "rarest")
     smallest = (firsts.join(groups.withColumnRenamed("node", "first"), "first", "left")
                 .select("set_key", F.coalesce("component", "first").alias("component_id")))
     return (marks.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))

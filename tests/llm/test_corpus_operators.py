@@ -79,6 +79,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.find_groups(documents(spark, ["a"]).limit(0)).isEmpty()
 
 
+def test_a_family_of_copies_around_the_threshold_equals_brute_force(spark):
+    rng = random.Random(11)
+    base = words(rng, 150).split()
+    texts = []
+    for i in range(90):
+        copy = list(base)
+        for _ in range(rng.randint(1, 9)):
+            copy[rng.randrange(len(copy))] = f"new{rng.randrange(40)}"
+        texts.append(" ".join(copy[:150 - i % 7]))
+    docs = documents(spark, texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.find_groups(docs.unionByName(docs.where("doc_id < 9"))).collect()}
+    want = jaccard_groups(texts)
+    assert got == want and 10 < len({g for _, g in want.values()}) < 80
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data with valid check digits.
     text = "card 4111111111111111, mail ann.lee7@mail.example.com, ip 10.20.30.40, on 2024-02-29, call +1 (212) 555-0143, password=abc123def"
