@@ -9,8 +9,8 @@ meet in band buckets.  Within a bucket nobody is compared with everybody: each
 document is first checked against one leader of its buckets, the one whose
 sketch is nearest, and groups are formed.  A second round with other leaders
 follows.  Documents that share a bucket and are still in different groups are then
-paired by their rarest shingles, behind a filter on set sizes and sketches.  Every
-link is confirmed on the full sets.
+paired by their rarest shingles, behind filters on set sizes, sketches and parity bits.
+Every link is confirmed on the full sets.
 
 Bands of 4 slots out of 128 miss a pair at 0.75 with a probability of 5 in a million.
 
@@ -69,14 +69,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
             batch = whole.slice(at, TEXTS_AT_ONCE)
-            sets = [superminhash.shingles(text.as_py(), hashes).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["doc_id", "shingles"])
+            sets = [superminhash.shingles(text.as_py(), hashes) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([superminhash.parity(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "shingles", "parity"])
 
 
-def _differing_bits() -> Column:
-    return sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]))
-                for i in range(superminhash.SLOTS // 64)), F.lit(0))
+def _differing_bits(name: str = "sketch", bits: int = superminhash.SLOTS) -> Column:
+    return sum((F.bit_count(F.col(f"x.{name}")[i].bitwiseXOR(F.col(f"y.{name}")[i])) for i in range(bits // 64)), F.lit(0))
 
 
 def _promising() -> Column:
@@ -110,25 +111,29 @@ def _crossing_pairs(buckets: DataFrame, sets: DataFrame, scratch: Scratch) -> Da
 
     Two similar sets share so much that their rarest shingles cannot all differ: with
     an overlap of k or more, the first n - k + 1 shingles of both, rarest first, have one
-    in common.  Only pairs that meet there are made.
+    in common.  Only pairs that meet there are made, and of those only pairs whose parity
+    bits differ in no more places than similar sets have shingles of their own.  Neither
+    filter loses a link.
     """
     mixed = buckets.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")) \
         .where("lo <> hi").select("band")
     open_ = buckets.join(mixed, "band", "left_semi").drop("band").dropDuplicates(["doc_id"])
-    items = (sets.join(open_.select("doc_id", "group"), "doc_id").dropDuplicates(["doc_id"])
-             .select("doc_id", "group", F.explode("shingles").alias("shingle")))
+    open_ = open_.join(sets, "doc_id").dropDuplicates(["doc_id"])
+    items = open_.select("doc_id", "group", F.explode("shingles").alias("shingle"))
     spread = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"), F.min("group").alias("lo"),
                                           F.max("group").alias("hi"))
     rarest = Window.partitionBy("doc_id").orderBy("found", "shingle")
     n = F.col("n_shingles")
     first = (items.drop("group").join(spread, "shingle").withColumn("place", F.row_number().over(rarest))
              .join(open_, "doc_id").where((F.col("place") <= n - F.ceil(n * SIMILAR / 100) + 1) & (F.col("lo") < F.col("hi")))
-             .select("shingle", "place", "doc_id", "group", "n_shingles", "sketch"))
+             .select("shingle", "place", "doc_id", "group", "n_shingles", "sketch", "parity"))
     first = scratch.store("rarest", first)
-    overlap = F.ceil((F.col("x.n_shingles") + F.col("y.n_shingles")) * SIMILAR / (100 + SIMILAR))
+    both = F.col("x.n_shingles") + F.col("y.n_shingles")
+    overlap = F.ceil(both * SIMILAR / (100 + SIMILAR))
+    alike = _differing_bits("parity", superminhash.PARITY_BITS) <= both - 2 * overlap
     early = [F.col(f"{side}.place") <= F.col(f"{side}.n_shingles") - overlap + 1 for side in "xy"]
     return (first.alias("x").join(first.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                  & (F.col("x.group") < F.col("y.group")) & early[0] & early[1] & _promising())
+                                  & (F.col("x.group") < F.col("y.group")) & early[0] & early[1] & _promising() & alike)
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
 
 
@@ -144,7 +149,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     buckets = scratch.store("buckets-0", postings.join(repeated, "band", "left_semi"))
     involved = buckets.select("doc_id").distinct()
     sets = scratch.store("sets", docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
-                         .mapInArrow(_sets, "doc_id long, shingles array<long>"))
+                         .mapInArrow(_sets, "doc_id long, shingles array<long>, parity array<long>"))
 
     links = None
     groups = None

@@ -7,6 +7,7 @@ import xxhash
 
 SHINGLE = 5
 SLOTS = 128
+PARITY_BITS = 1024
 CACHE_WORDS = 500_000
 BLOCK = 1 << 15
 
@@ -78,3 +79,12 @@ def bands(slots: np.ndarray, rows: int) -> np.ndarray:
 def sketch(slots: np.ndarray) -> np.ndarray:
     """One bit of every slot, packed; equal slots have equal bits, others agree half the time."""
     return np.packbits(mix(slots.view(np.uint64)) & np.uint64(1) > 0).view(np.int64)
+
+
+def parity(elements: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls on each of ``PARITY_BITS`` places, packed.
+
+    Two sets' bits differ in at most as many places as there are elements in only one of them.
+    """
+    found = np.bincount((elements % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(found & 1 > 0).view(np.int64)
