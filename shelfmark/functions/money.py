@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 LINE_MONEY = DecimalType(14, 2)
+#: Sums before a division: with few whole digits, Spark keeps 10 or more decimals of the quotient.
+DIVIDED = DecimalType(24, 6)
 
 
 def rounded(expr: Column, scale: int = 0, precision: int = 18) -> Column:
@@ -20,17 +22,13 @@ def rounded(expr: Column, scale: int = 0, precision: int = 18) -> Column:
 
 
 def ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL.
-
-    Sums of sums have so many digits that Spark would keep 6 decimals of their
-    quotient; pass them cast to decimal(20,2) where more are needed.
-    """
-    return F.try_divide(num, den)
+    """num / den, NULL when den is 0 or NULL."""
+    return F.try_divide(num.cast(DIVIDED), den)
 
 
 def pct(num: Column, den: Column, scale: int = 1, precision: int = 7) -> Column:
     """100 x num / den rounded to ``scale`` decimals; NULL when den is 0."""
-    return rounded(F.try_divide(num * F.lit(100), den), scale, precision)
+    return rounded(F.try_divide(num.cast(DIVIDED) * F.lit(100), den), scale, precision)
 
 
 def gross(quantity: Column, unit_price: Column) -> Column:

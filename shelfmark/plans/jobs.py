@@ -186,8 +186,8 @@ def analytics_mart_build(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 def quality_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole data audit as one report: one row per audit result row.
 
-    Columns: section (the audit), row_no within it and detail, the row's
-    values as JSON.  A scheduler writes or mails it as it is.
+    Columns: section (the audit) and detail, the row's values as JSON.  A
+    scheduler writes or mails it as it is.
     """
     star = Star.read(spark, data_dir)
     sections = {
