@@ -35,7 +35,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: The same words in Spark's regular expressions.
 SPARK_WORD = r"\p{L}+"
 MAX_GRAM = 4
-#: Letters of an unknown word that are looked at.
+#: Letters of a word that the model learns n-grams from; predictions read every letter.
 LONGEST = 200
 CACHE_WORDS = 400_000
 
@@ -62,7 +62,7 @@ class LanguageModel:
         known = self.words.get(word)
         if known is not None:
             return known
-        marked, total, found = f"^{word[:LONGEST]}$", np.zeros(len(self.languages)), 0
+        marked, total, found = f"^{word}$", np.zeros(len(self.languages)), 0
         for i in range(len(marked)):
             for n in range(min(MAX_GRAM, len(marked) - i), 0, -1):
                 scores = self.grams.get(marked[i:i + n])

@@ -135,6 +135,8 @@ def test_language_of_held_out_texts(spark):
     got = {r.doc_id: r for r in language_id.identify(docs, model).collect()}
     assert all(got[i].lang_pred == ("aa" if i % 2 else "bb") for i in range(40, 60))
     assert got[60].lang_pred == got[61].lang_pred == "und"
+    # The first 300 letters are known in neither language.
+    assert model.predict("q" * 300 + "schein" * 90)[0] == "bb" and model.predict("q" * 300 + "kalomi" * 90)[0] == "aa"
 
 
 def test_toxicity_of_held_out_texts_and_disguises(spark):
