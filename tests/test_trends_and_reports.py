@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest_star import make_star
 from shelfmark.functions.money import pct, ratio
 from shelfmark.operators import approx, trends
-from shelfmark.plans import jobs
+from shelfmark.plans import jobs, reports
 from shelfmark.sources import schemas
 
 D = dt.date
@@ -73,3 +73,11 @@ def test_a_percentage_just_under_a_half_rounds_down(spark):
     sums = spark.sql("select cast(499999999.99 as decimal(34,2)) n, cast(1000000000000 as decimal(34,2)) d")
     row = sums.select(pct(F.col("n"), F.col("d")).alias("p"), F.round(ratio(F.col("n") * 100, F.col("d")), 1).alias("r")).first()
     assert (row.p, row.r) == (0, 0)
+
+
+def test_named_views_answer_sql(spark, data_root):
+    listed = {r["view"]: r.rows for r in reports.sql_views(spark, f"{data_root}/sf0.001").collect()}
+    assert set(listed) == {"sales", "rfm_scores", "kpi_monthly_view", "profile_alerts"}
+    for view, rows in listed.items():
+        assert spark.sql(f"select count(*) n from {view}").first().n == rows
+    assert listed["sales"] > listed["rfm_scores"] > 0
