@@ -119,16 +119,15 @@ def ssn(found: str, p: Permuter) -> str | None:
     return f"{area + 1 + (area + 1 >= 666):03d}-{group + 1:02d}-{serial + 1:04d}"
 
 
-def phone(found: str, p: Permuter) -> str | None:
-    """North American numbers keep valid area and exchange codes; others their country digit."""
+def phone(found: str, p: Permuter) -> str:
+    """Ten national digits change, valid area codes (from 2) among themselves; other numbers keep their country digit."""
     digits = re.sub(r"\D", "", found)
     national = digits[1:] if len(digits) == 11 and digits[0] == "1" else digits
     if len(national) == 10 and (len(digits) == 10 or digits[0] == "1"):
-        if national[0] in "01":
-            return None
-        value = (int(national[0]) - 2) * 10 ** 9 + int(national[1:])
-        first, rest = divmod(p.number(value, 8 * 10 ** 9, "phone"), 10 ** 9)
-        return refill(found, digits[:len(digits) - 10] + f"{first + 2}{rest:09d}")
+        first, end, kind = (0, 2, "phone01") if national[0] in "01" else (2, 10, "phone")
+        low = first * 10 ** 9
+        new = low + p.number(int(national) - low, end * 10 ** 9 - low, kind)
+        return refill(found, digits[:len(digits) - 10] + f"{new:010d}")
     body = digits[2:]
     return refill(found, digits[:2] + str(p.number(int(body), 10 ** len(body), "intl")).zfill(len(body)))
 

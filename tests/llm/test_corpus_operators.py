@@ -107,6 +107,13 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(Permuter(b"k").number(i, 1000, "x") for i in range(1000)) == list(range(1000))
 
 
+def test_phone_numbers_of_any_area_code_change():
+    # Made-up numbers; area codes from 2 stay valid, the others stay among themselves.
+    for area in ("017", "117", "212", "917"):
+        text, found = pseudonyms.pseudonymise(f"call +1 ({area}) 555-7713", Permuter(b"key"))
+        assert found == 1 and "555-7713" not in text and (text[9] in "01") == (area[0] in "01")
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
