@@ -36,11 +36,19 @@ FORMATS: dict[str, str] = {
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?![\d/-]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d\w])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d\w])\+\d(?:[ .-]?\d){7,13}(?!\d)",
-    "card": r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)",
 }
-FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORMATS.items()))
+FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORMATS.items() if kind != "phone"))
+PHONE = re.compile(f"(?P<phone>{FORMATS['phone']})")
+#: Groups of digits with 13 digits or more in all, in which card numbers are looked for.
+DIGIT_RUN = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,}(?!\d)")
+#: Card numbers as they are usually written: in one piece, in fours, or as 4-6-5 and 4-6-4.
+CARD_FORM = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}")
+#: Stretches of more groups are lists of small numbers, unless they are all there is.
+CARD_GROUPS = 5
 #: A line without any of these holds nothing to replace.
 HINT = re.compile(r"[0-9@]|(?i:passw|passwd|pwd|secret|token|key)")
+#: Start and end of a part of a text, what replaces it, and how many values that are.
+Found = tuple[int, int, str, int]
 
 
 def luhn_digit(body: str) -> int:
@@ -62,15 +70,49 @@ def refill(pattern: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in pattern)
 
 
-def card(found: str, p: Permuter) -> str | None:
-    digits = re.sub(r"\D", "", found)
-    if luhn_digit(digits[:-1]) != int(digits[-1]):
-        return None
-    body = digits[:-1]
+def card(found: str, p: Permuter) -> str:
+    body = re.sub(r"\D", "", found)[:-1]
     new = str(p.number(int(body), 10 ** len(body), f"card{len(body)}")).zfill(len(body))
     return refill(found, new + str(luhn_digit(new)))
 
 
+def card_stretches(run: str) -> list[tuple[int, int]]:
+    """Where ``run`` holds 13 to 19 digits with a valid check digit, from group border to group border."""
+    groups = [g.span() for g in re.finditer(r"\d+", run)]
+    spans = {(0, len(run))} if len(run) < 38 else set()
+    for i, (start, _) in enumerate(groups):
+        spans.update((start, end) for _, end in groups[i:i + CARD_GROUPS])
+    found = []
+    for start, end in sorted(spans):
+        digits = re.sub(r"\D", "", run[start:end])
+        if 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == int(digits[-1]):
+            found.append((start, end))
+    return found
+
+
+def find_cards(text: str, p: Permuter, usual: bool) -> Iterator[Found]:
+    """Card numbers in their usual form, or in any.
+
+    Neighbouring numbers can make a valid stretch by chance.  Of stretches that
+    overlap, the longest is replaced as a card number; the digits that only the
+    others cover change too, so no part of a card number stays.
+    """
+    for m in DIGIT_RUN.finditer(text):
+        run = m[0]
+        stretches = [(a, b) for a, b in card_stretches(run) if not usual or CARD_FORM.fullmatch(run, a, b)]
+        taken, heads, chosen, covered = bytearray(len(run)), bytearray(len(run)), [], []
+        for a, b in sorted(stretches, key=lambda s: (s[0] - s[1], s)):
+            heads[a] |= not any(taken[a:b])
+            (covered if any(taken[a:b]) else chosen).append((a, b))
+            taken[a:b] = b"\1" * (b - a)
+        new = list(run)
+        for a, b in covered + chosen:
+            new[a:b] = card(run[a:b], p)
+        for part in re.finditer(b"\1+", taken):
+            a, b = part.span()
+            yield m.start() + a, m.start() + b, "".join(new[a:b]), sum(heads[a:b])
+
+
 def iban(found: str, p: Permuter) -> str | None:
     plain = found.replace(" ", "")
     if not 15 <= len(plain) <= 34 or iban_remainder(plain) != 1:
@@ -146,25 +188,44 @@ def credential(found: str, p: Permuter) -> str:
 
 REPLACE: dict[str, Callable[[str, Permuter], str | None]] = {
     "email": email, "credential": credential, "iban": iban, "ip": ip, "date": date, "ssn": ssn,
-    "phone": phone, "card": card,
+    "phone": phone,
 }
 
 
+def find_formats(text: str, p: Permuter, finder: re.Pattern) -> Iterator[Found]:
+    for m in finder.finditer(text):
+        new = REPLACE[m.lastgroup](m[0], p)
+        if new is not None:
+            yield m.start(), m.end(), new, 1
+
+
+#: Each search sees only what the ones before it left, so that none takes a part of another's value.
+SEARCHES: list[Callable[[str, Permuter], Iterator[Found]]] = [
+    lambda text, p: find_formats(text, p, FINDER),
+    lambda text, p: find_cards(text, p, usual=True),
+    lambda text, p: find_formats(text, p, PHONE),
+    lambda text, p: find_cards(text, p, usual=False),
+]
+
+
+def change_line(line: str, p: Permuter, search: int = 0) -> tuple[str, int]:
+    """One line after the searches from number ``search`` on."""
+    if search == len(SEARCHES) or not line:
+        return line, 0
+    out, count, at = [], 0, 0
+    for start, end, new, values in SEARCHES[search](line, p):
+        rest, found = change_line(line[at:start], p, search + 1)
+        out += [rest, new]
+        count += found + values
+        at = end
+    rest, found = change_line(line[at:], p, search + 1)
+    return "".join(out) + rest, count + found
+
+
 def pseudonymise(text: str, p: Permuter) -> tuple[str, int]:
     """The text with pseudonyms, and how many values it replaced."""
-    count = 0
-
-    def swap(m: re.Match) -> str:
-        nonlocal count
-        new = REPLACE[m.lastgroup](m[0], p)
-        count += new is not None
-        return m[0] if new is None else new
-
-    lines = text.split("\n")
-    for i, line in enumerate(lines):
-        if HINT.search(line):
-            lines[i] = FINDER.sub(swap, line)
-    return "\n".join(lines), count
+    lines = [change_line(x, p) if HINT.search(x) else (x, 0) for x in text.split("\n")]
+    return "\n".join(x for x, _ in lines), sum(n for _, n in lines)
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:

@@ -114,6 +114,20 @@ def test_phone_numbers_of_any_area_code_change():
         assert found == 1 and "555-7713" not in text and (text[9] in "01") == (area[0] in "01")
 
 
+def test_card_numbers_next_to_other_digits_change():
+    # Made-up numbers around a card number made up for tests.
+    card, p = "4111 1111 1111 1111", Permuter(b"key")
+    new, found = pseudonyms.pseudonymise(card, p)
+    assert found == 1 and new != card
+    for text in ("{} 12/26", "{} 123", "12 {}", "123 456 {} 2026", "ID12 {}", "{} 12 {}", "7 {} 99 1234567"):
+        assert pseudonyms.pseudonymise(text.format(card, card), p)[0] == text.format(new, new)
+    for other in ("2024-02-29", "212 555 0143", "123-45-6789"):
+        changed, _ = pseudonyms.pseudonymise(other, p)
+        assert pseudonyms.pseudonymise(f"{card} {other}", p) == (f"{new} {changed}", 2)
+    numbers = " ".join(map(str, range(10, 60)))
+    assert pseudonyms.pseudonymise(numbers, p) == (numbers, 0)
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
