@@ -30,7 +30,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled to the target weights of source, language and topic."""
+    """Documents sampled, and some repeated, to the target weights of source, language and topic."""
     return mixing.sample_to_targets(docs)
 
 

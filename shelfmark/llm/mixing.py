@@ -1,8 +1,11 @@
 """Sampling a corpus to target weights by iterative proportional fitting.
 
 Tokens are counted per cell (source, language, topic).  Raking scales the cells
-until the three marginals match their targets at once; each document is then
-kept with its cell's calibrated probability, decided by a hash of its id.
+until the three marginals match their targets at once.  The sample holds
+``budget`` tokens, by default as many as the corpus: each document gets its
+cell's expected number of copies, the fraction decided by a hash of its id.
+Documents of cells that need more tokens than they have are repeated, so a cell
+never changes how much is kept of the others.
 
 Targets are tempered shares: share ** ``temper``, scaled to 1, so large classes
 lose weight and small ones gain it.  Classes below ``least`` of all tokens are
@@ -12,8 +15,8 @@ which bounds the cell table whatever the corpus holds.
 Documents carry no topic, so the genre of the text stands in for it: table,
 note, article or long read.
 
-Defined results for odd input: a null or empty text has no tokens and is kept
-with its cell's probability; null sources and languages form classes of their
+Defined results for odd input: a null or empty text has no tokens and is
+copied as often as its cell's others; null sources and languages form classes of their
 own; repeated rows share one decision; an empty table gives an empty result;
 columns of the input that clash with the added ones keep their values in
 ``sample_to_targets``.
@@ -61,8 +64,8 @@ def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray
     return weights
 
 
-def calibrate(cells: pd.DataFrame, temper: float) -> pd.DataFrame:
-    """Adds ``weight`` and ``probability`` to the cell table."""
+def calibrate(cells: pd.DataFrame, temper: float, budget: int | None = None) -> pd.DataFrame:
+    """Adds ``weight`` and ``expected_copies`` to the cell table."""
     tokens = cells["tokens"].to_numpy(float)
     members, targets = [], []
     for dimension in DIMENSIONS:
@@ -71,8 +74,8 @@ def calibrate(cells: pd.DataFrame, temper: float) -> pd.DataFrame:
         members.append(classes)
         targets.append(share / max(share.sum(), 1e-300))
     weight = rake(tokens, members, targets) if tokens.sum() else np.ones(len(tokens))
-    used = weight[tokens > 0]
-    return cells.assign(weight=weight, probability=np.minimum(1.0, weight / (used.max() if len(used) else 1.0)))
+    scale = 1.0 if budget is None or not tokens.sum() else budget / tokens.sum()
+    return cells.assign(weight=weight, expected_copies=weight * scale)
 
 
 def _with_cells(docs: DataFrame) -> DataFrame:
@@ -94,8 +97,9 @@ def _large_classes(cells: DataFrame, dimension: str, total: int, least: float) -
     return [r[0] for r in rows]
 
 
-def mixing_plan(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt: int = 9) -> DataFrame:
-    """Every document with its cell, ``weight``, ``probability`` and ``sampled``.
+def mixing_plan(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt: int = 9,
+                budget: int | None = None) -> DataFrame:
+    """Every document with its cell, ``weight``, ``expected_copies`` and ``copies``.
 
     The row itself stays in the struct ``_doc``.
     """
@@ -111,13 +115,15 @@ def mixing_plan(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt
 
     cells = pooled(raw).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
     scratch.drop("cells")
-    weights = spark.createDataFrame(calibrate(cells, temper).drop(columns="tokens"),
-                                    "source string, lang string, topic string, weight double, probability double")
+    weights = spark.createDataFrame(calibrate(cells, temper, budget).drop(columns="tokens"),
+                                    "source string, lang string, topic string, weight double, expected_copies double")
     chance = F.pmod(F.xxhash64(F.col("_doc.doc_id"), F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (pooled(_with_cells(docs)).join(F.broadcast(weights), list(DIMENSIONS), "left")
-            .withColumn("sampled", chance < F.col("probability")))
+            .withColumn("copies", F.floor(F.col("expected_copies") + chance).cast("int")))
 
 
-def sample_to_targets(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt: int = 9) -> DataFrame:
-    """The sampled documents with their own columns."""
-    return mixing_plan(docs, temper, least, salt).where("sampled").select("_doc.*")
+def sample_to_targets(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt: int = 9,
+                      budget: int | None = None) -> DataFrame:
+    """The sampled documents with their own columns, one row per copy."""
+    plan = mixing_plan(docs, temper, least, salt, budget)
+    return plan.select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("_doc.*")

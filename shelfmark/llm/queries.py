@@ -44,9 +44,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's mixing weight, keep probability and decision."""
+    """Every document's mixing weight, expected copies and copies in the sample."""
     return mixing.mixing_plan(read_table(spark, data_dir, "documents")).select(
-        "_doc.doc_id", "_doc.source", "_doc.lang", "topic", "tokens", "weight", "probability", "sampled")
+        "_doc.doc_id", "_doc.source", "_doc.lang", "topic", "tokens", "weight", "expected_copies", "copies")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

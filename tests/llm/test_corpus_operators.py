@@ -208,5 +208,16 @@ def test_mixture_meets_its_marginals(spark):
         assert np.allclose(np.bincount(classes, tokens * weights) / tokens.sum(), share, atol=1e-6)
     docs = documents(spark, [words(random.Random(8), 30), None, ""] * 20)
     kept = mixing.sample_to_targets(docs)
-    assert kept.columns == docs.columns and 0 < kept.count() <= 60
+    # Documents can be repeated; the distinct ones are rows of the input, and the tokens meet the budget.
+    assert kept.columns == docs.columns and 0 < kept.distinct().count() <= 60
+    assert kept.distinct().exceptAll(docs).isEmpty() and 15 <= kept.where("text != ''").count() <= 25
     assert mixing.sample_to_targets(docs.limit(0)).isEmpty()
+
+
+def test_a_stray_document_leaves_the_sample_of_the_others(spark):
+    rows = [(i, "word " * 200, "en", f"s{i % 2}", 1000, None) for i in range(2000)]
+    stray = [(2000, "word", None, "s0", 4, None)]
+    kept = mixing.sample_to_targets(spark.createDataFrame(rows + stray, DOCS))
+    assert 1900 < kept.where("lang = 'en'").count() < 2100 and not kept.where("lang is null").isEmpty()
+    half = mixing.sample_to_targets(spark.createDataFrame(rows, DOCS), budget=200_000)
+    assert 900 < half.count() < 1100
