@@ -8,9 +8,9 @@ Documents of cells that need more tokens than they have are repeated, so a cell
 never changes how much is kept of the others.
 
 Targets are tempered shares: share ** ``temper``, scaled to 1, so large classes
-lose weight and small ones gain it.  Classes below ``least`` of all tokens are
-raked together as one; at most 1 / ``least`` classes are left per dimension,
-which bounds the cell table whatever the corpus holds.
+lose weight and small ones gain it.  Every class has its own target, however
+small it is.  A cell table of more than ``LOCAL_CELLS`` rows stays in Spark and
+is raked there by grouped sums and joins.
 
 Documents carry no topic, so the genre of the text stands in for it: table,
 note, article or long read.
@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from shelfmark.llm.tables import Scratch, let
 
 DIMENSIONS = ("source", "lang", "topic")
-POOLED = "\0other"
 MISSING = "\0none"
 SWEEPS = 200
+#: Cells that one process rakes faster than a cluster, in some tens of MB.
+LOCAL_CELLS = 100_000
 
 
 def genre(text: Column, tokens: Column) -> Column:
@@ -64,8 +65,37 @@ def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray
     return weights
 
 
-def calibrate(cells: pd.DataFrame, temper: float, budget: int | None = None) -> pd.DataFrame:
-    """Adds ``weight`` and ``expected_copies`` to the cell table."""
+def rake_table(cells: DataFrame, temper: float, scratch: Scratch,
+               sweeps: int = SWEEPS, tolerance: float = 1e-6) -> DataFrame:
+    """The cell table with its ``weight``, raked in Spark until a sweep leaves all weights as they are."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    now = cells.withColumns({"weight": F.lit(1.0), "before": F.lit(1.0)})
+    if not total:
+        return now.drop("before")
+    targets = {}
+    for d in DIMENSIONS:
+        share = scratch.store(f"target-{d}", cells.groupBy(d).agg(F.pow(F.sum("tokens"), F.lit(temper)).alias("share")))
+        targets[d] = share.withColumn("target", F.col("share") * (total / share.agg(F.sum("share")).first()[0])).drop("share")
+    last = None
+    for sweep in range(sweeps):
+        for d in DIMENSIONS:
+            sums = now.groupBy(d).agg(F.sum(F.col("tokens") * F.col("weight")).alias("has"))
+            factors = sums.join(targets[d], d).select(
+                d, F.when(F.col("has") > 0, F.col("target") / F.col("has")).otherwise(1.0).alias("factor"))
+            name = f"sweep-{sweep}-{d}"
+            now = scratch.store(name, now.join(factors, d).select(
+                *DIMENSIONS, "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
+                F.col("weight" if d == DIMENSIONS[0] else "before").alias("before")))
+            scratch.drop(*[last] if last else [])
+            last = name
+        if now.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0] < tolerance:
+            break
+    scratch.drop(*[f"target-{d}" for d in DIMENSIONS])
+    return now.drop("before")
+
+
+def calibrate(cells: pd.DataFrame, temper: float) -> pd.DataFrame:
+    """Adds ``weight`` to the cell table."""
     tokens = cells["tokens"].to_numpy(float)
     members, targets = [], []
     for dimension in DIMENSIONS:
@@ -74,8 +104,7 @@ def calibrate(cells: pd.DataFrame, temper: float, budget: int | None = None) ->
         members.append(classes)
         targets.append(share / max(share.sum(), 1e-300))
     weight = rake(tokens, members, targets) if tokens.sum() else np.ones(len(tokens))
-    scale = 1.0 if budget is None or not tokens.sum() else budget / tokens.sum()
-    return cells.assign(weight=weight, expected_copies=weight * scale)
+    return cells.assign(weight=weight)
 
 
 def _with_cells(docs: DataFrame) -> DataFrame:
@@ -90,40 +119,31 @@ def _with_cells(docs: DataFrame) -> DataFrame:
     ).select("_doc", "source", "lang", "_m.topic", "_m.tokens")
 
 
-def _large_classes(cells: DataFrame, dimension: str, total: int, least: float) -> list[str]:
-    """Classes with at least ``least`` of all tokens: at most 1 / ``least`` of them."""
-    rows = (cells.groupBy(dimension).agg(F.sum("tokens").alias("n"))
-            .where(F.col("n") >= least * total).select(dimension).collect())
-    return [r[0] for r in rows]
-
-
-def mixing_plan(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt: int = 9,
-                budget: int | None = None) -> DataFrame:
+def mixing_plan(docs: DataFrame, temper: float = 0.9, salt: int = 9, budget: int | None = None,
+                local_cells: int = LOCAL_CELLS) -> DataFrame:
     """Every document with its cell, ``weight``, ``expected_copies`` and ``copies``.
 
     The row itself stays in the struct ``_doc``.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "mixing")
-    raw = scratch.store("cells", _with_cells(docs).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    total = raw.agg(F.sum("tokens")).first()[0] or 0
-    large = {d: _large_classes(raw, d, total, least) for d in DIMENSIONS}
-
-    def pooled(df: DataFrame) -> DataFrame:
-        return df.withColumns({d: F.when(F.col(d).isin(large[d]), F.col(d)).otherwise(F.lit(POOLED))
-                               for d in DIMENSIONS})
-
-    cells = pooled(raw).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
-    scratch.drop("cells")
-    weights = spark.createDataFrame(calibrate(cells, temper, budget).drop(columns="tokens"),
-                                    "source string, lang string, topic string, weight double, expected_copies double")
+    cells = scratch.store("cells", _with_cells(docs).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    if count <= local_cells:
+        weights = F.broadcast(spark.createDataFrame(
+            calibrate(cells.toPandas(), temper).drop(columns="tokens"),
+            "source string, lang string, topic string, weight double"))
+        scratch.drop("cells")
+    else:
+        weights = rake_table(cells, temper, scratch).drop("tokens")
+    scale = 1.0 if budget is None or not total else budget / total
     chance = F.pmod(F.xxhash64(F.col("_doc.doc_id"), F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (pooled(_with_cells(docs)).join(F.broadcast(weights), list(DIMENSIONS), "left")
+    return (_with_cells(docs).join(weights, list(DIMENSIONS), "left")
+            .withColumn("expected_copies", F.col("weight") * scale)
             .withColumn("copies", F.floor(F.col("expected_copies") + chance).cast("int")))
 
 
-def sample_to_targets(docs: DataFrame, temper: float = 0.9, least: float = 0.005, salt: int = 9,
-                      budget: int | None = None) -> DataFrame:
+def sample_to_targets(docs: DataFrame, temper: float = 0.9, salt: int = 9, budget: int | None = None) -> DataFrame:
     """The sampled documents with their own columns, one row per copy."""
-    plan = mixing_plan(docs, temper, least, salt, budget)
+    plan = mixing_plan(docs, temper, salt, budget)
     return plan.select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("_doc.*")

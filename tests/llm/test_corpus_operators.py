@@ -221,3 +221,17 @@ def test_a_stray_document_leaves_the_sample_of_the_others(spark):
     assert 1900 < kept.where("lang = 'en'").count() < 2100 and not kept.where("lang is null").isEmpty()
     half = mixing.sample_to_targets(spark.createDataFrame(rows, DOCS), budget=200_000)
     assert 900 < half.count() < 1100
+
+
+def test_every_small_source_has_its_own_target(spark):
+    rows = [(i, "word " * (1 + i % 500 % 90), "en" if i % 7 else "de", f"s{i % 500}", 0, None) for i in range(1500)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {}
+    for cells in (mixing.LOCAL_CELLS, 0):
+        plan = mixing.mixing_plan(docs, local_cells=cells)
+        got[cells] = {r.source: r.has / r.had for r in plan.groupBy("source").agg(
+            F.sum(F.col("tokens") * F.col("weight")).alias("has"), F.sum("tokens").alias("had")).collect()}
+    local, spread = got.values()
+    # Shares to the power 0.9: a source with a 90th of another's tokens gains 90 ** 0.1 against it.
+    assert local["s0"] / local["s89"] == pytest.approx(90 ** 0.1, rel=0.001)
+    assert len(spread) == 500 and all(spread[s] == pytest.approx(local[s], rel=1e-3) for s in local)
