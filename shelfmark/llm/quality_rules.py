@@ -88,15 +88,20 @@ def measurements(text: Column) -> Column:
     return let(parts, of)
 
 
-def build_ledger(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """doc_id, every measurement, and ``failed``: bit i is set when rule i fails."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def failure_bits(rules: dict[str, str] = RULES) -> Column:
+    """Bit i is set when rule i fails; reads the measurements' columns."""
     failed = None
     for i, condition in enumerate(rules.values()):
         bit = F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
         failed = bit if failed is None else failed.bitwiseOR(bit)
+    return failed
+
+
+def build_ledger(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    """doc_id, every measurement, and ``failed``: bit i is set when rule i fails."""
+    text = F.coalesce(F.col("text"), F.lit(""))
     return (docs.select("doc_id", measurements(text).alias("m")).select("doc_id", "m.*")
-            .withColumn("failed", failed))
+            .withColumn("failed", failure_bits(rules)))
 
 
 def policy_mask(policy: str, rules: dict[str, str] = RULES) -> int:
@@ -113,14 +118,9 @@ def apply_policy(docs: DataFrame, policy: str = "v1") -> DataFrame:
 
     The ledger is computed on the row itself, so keeping a document needs no join.
     """
-    measured = docs.select(F.struct("*").alias("_doc"), F.col("doc_id"), F.col("text"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    failing = [F.expr(RULES[rule]) for rule in POLICIES[policy]]
-    verdict = failing[0]
-    for condition in failing[1:]:
-        verdict = verdict | condition
-    return (measured.select("_doc", measurements(text).alias("_m")).select("_doc", "_m.*")
-            .where(~verdict).select("_doc.*"))
+    return (docs.select(F.struct("*").alias("_doc"), measurements(text).alias("_m")).select("_doc", "_m.*")
+            .withColumn("failed", failure_bits()).where(passes(policy)).select("_doc.*"))
 
 
 def ablations(ledger: DataFrame, policy: str = "v1") -> DataFrame:

@@ -49,6 +49,13 @@ def test_quality_measurements_and_clashing_columns(spark):
     assert totals["too_few_words"] == 2
 
 
+def test_the_policy_mask_decides_which_documents_stay(spark, monkeypatch):
+    docs = documents(spark, ["x", None])
+    assert quality_rules.apply_policy(docs).isEmpty()
+    monkeypatch.setattr(quality_rules, "policy_mask", lambda policy: 0)
+    assert quality_rules.apply_policy(docs).count() == 2
+
+
 def jaccard_groups(texts):
     sets = []
     for t in texts:
