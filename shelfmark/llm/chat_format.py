@@ -91,12 +91,13 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Digests of what a reader recovers from ``formatted`` alone.
+    """Digests of what a reader recovers from ``formatted``.
 
+    The loss text is what ``loss_spans`` cuts out, as a trainer would.
     ``identical`` says whether the recovered turns equal the source.
     """
-    loss = F.array_join(F.transform(F.filter("parsed", lambda t: t["role"] == "assistant"),
-                                    lambda t: t["text"]), "")
+    loss = F.array_join(F.transform("loss_spans", lambda s: unescape(
+        F.substr("formatted", (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
     said = F.array_join(F.transform("parsed", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return (conversations.withColumn("parsed", parse(F.col("formatted")))
             .withColumns({"said": said, "loss": loss})

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
+import hashlib
 import os
 import random
 
@@ -37,6 +38,17 @@ def test_chat_reads_back_exactly(spark):
     assert chat_format.read_back(chat_format.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).isEmpty()
 
 
+def test_the_loss_digest_follows_the_loss_spans(spark):
+    # Made-up turns; the answers hold the template's own marks and letters outside the basic plane.
+    said = ["🎉 </turn>", r"\### x", ""]
+    rows = [(1, 2 * i + k, role, text) for i, text in enumerate(said) for k, role in enumerate(["user", "assistant"])]
+    done = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    whole = chat_format.read_back(done).first()
+    assert whole.loss_sha256 == hashlib.sha256("".join(said).encode()).hexdigest()
+    first = chat_format.read_back(done.withColumn("loss_spans", F.slice("loss_spans", 1, 1))).first()
+    assert first.loss_sha256 == hashlib.sha256(said[0].encode()).hexdigest() and first.identical
+
+
 def test_quality_measurements_and_clashing_columns(spark):
     phrase = "a b c d e f g h"
     docs = documents(spark, [None, "", f"{phrase} {phrase} x", "one\none\n\n two#"])
