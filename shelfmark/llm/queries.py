@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import (
-    language_id, main_text, mixing, near_duplicates, neighbour_graph, pieces, pseudonyms, quality_rules, toxicity,
+    language_id, main_text, mixing, near_duplicates, neighbour_graph, pieces, pseudonyms, quality_rules, sharding,
+    toxicity,
 )
 from shelfmark.llm.tables import read_table
+from shelfmark.session import run_dir
 
 KEY_SETTING = "spark.shelfmark.pseudonymKey"
 
@@ -74,3 +76,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return neighbour_graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, read from the stored shards, and its shard if one more is appended."""
+    stored = sharding.write_shards(read_table(spark, data_dir, "documents"), f"{run_dir(spark, 'shards')}/documents")
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return stored.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("key").alias("law"), "shard", "slot",
+                         sharding.shard_of(F.col("doc_id"), sharding.SHARDS + 1).alias("grown_shard"))
