@@ -80,7 +80,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, read from the stored shards, and its shard if one more is appended."""
-    stored = sharding.write_shards(read_table(spark, data_dir, "documents"), f"{run_dir(spark, 'shards')}/documents")
+    stored = sharding.write_shards(read_table(spark, data_dir, "documents"), run_dir(spark, "shards"))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return stored.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                          F.lit("key").alias("law"), "shard", "slot",

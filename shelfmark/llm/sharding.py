@@ -51,22 +51,30 @@ def shard_of(key: Column, shards: int = SHARDS) -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, key: str = "doc_id", shards: int = SHARDS) -> DataFrame:
-    """Store ``docs`` under ``path`` in ``shards`` folders and return them read back with shard and slot.
+    """Store ``docs`` in ``shards`` folders under ``path`` and return them read back with shard and slot.
 
-    Spark splits the shuffle of a large shard over several tasks and files, and joins small ones.
+    Spark splits the shuffle of a large shard over several tasks and files, and joins small
+    ones.  A table ``files`` beside the ``rows`` says how many rows of the shard precede each file.
     """
+    spark = docs.sparkSession
     placed = docs.drop("shard", "slot").withColumn("shard", shard_of(F.col(key), shards))
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
-    return read_shards(docs.sparkSession, path, placed.schema)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{path}/rows")
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    (stored_rows(spark, path, placed.schema).groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_rows"))
+     .select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+     .write.parquet(f"{path}/files"))
+    return read_shards(spark, path, placed.schema)
 
 
-def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stored documents with ``shard`` and ``slot``, their place in the shard from 0."""
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     fields = [f for f in schema.fields if f.name != "shard"]
-    stored = spark.read.schema(StructType([*fields, StructField("shard", IntegerType())])).parquet(path)
+    stored = spark.read.schema(StructType([*fields, StructField("shard", IntegerType())])).parquet(f"{path}/rows")
     place = stored.metadataColumn("_metadata")
-    rows = stored.withColumns({"_file": place["file_path"], "_row": place["row_index"]})
-    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (rows.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_rows"))
-             .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
-    return rows.join(files, "_file").withColumn("slot", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
+    return stored.withColumns({"_file": place["file_name"], "_row": place["row_index"]})
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stored documents with ``shard`` and ``slot``, their place in the shard from 0."""
+    files = spark.read.schema("shard int, _file string, _before long").parquet(f"{path}/files")
+    return (stored_rows(spark, path, schema).join(files, ["shard", "_file"])
+            .withColumn("slot", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before"))
