@@ -175,7 +175,8 @@ def constraint_violations(star: Star) -> DataFrame:
     def count(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)))
 
-    orders, lines = star.orders, star.lines
+    # Whole rows decide: two lines that share a key but differ both count.
+    orders, lines = star.orders, star.order_lines.repartition("order_id").distinct()
     rules = [
         ("shop_key", repeated(star.shops, "shop_id")),
         ("product_key", repeated(star.products, "product_id")),

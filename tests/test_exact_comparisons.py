@@ -7,7 +7,7 @@ import pytest
 
 from conftest_star import make_star
 from shelfmark import session
-from shelfmark.operators import alerts, basket, kpis, pareto
+from shelfmark.operators import alerts, basket, kpis, pareto, patterns, quality
 from shelfmark.streaming import orders_stream as stream
 
 DAY = dt.date(2024, 1, 10)
@@ -31,6 +31,26 @@ def test_a_share_just_under_half_needs_another_shop(spark):
     assert needed[50] == 2
 
 
+def test_shares_of_an_overall_loss(spark):
+    sales = shops_with_margins(spark, ["-5.00", "-5.00"]).delivered_sales
+    assert [r["class"] for r in pareto.abc_customers(sales).collect()] == ["A", "C"]
+    assert {r["class"]: r.shops for r in pareto.abc_customer_summary(sales).collect()} == {"A": 1, "C": 1}
+    assert {r.target_pct: r.shops_needed for r in pareto.pareto_thresholds(sales).collect()} == {50: 1, 80: 2, 90: 2, 95: 2}
+
+
+def test_shops_just_above_their_channels_mean_are_listed(spark):
+    # All shops but one lie a quarter of a millionth above the mean.
+    rows = [(i, f"Shop {i}", "kiosk", "Town", Decimal("10.00" if i else "9.99")) for i in range(40_000)]
+    sales = spark.createDataFrame(rows, "shop_id long, legal_name string, channel string, town string, net decimal(14,2)")
+    assert [r.shop_id for r in patterns.above_channel_average(sales, n=3).collect()] == [1, 2, 3]
+
+
+def test_conflicting_lines_break_the_line_key(spark):
+    lines = [(1, 1, 1, 1, "1", "0", "0"), (1, 1, 1, 2, "1", "0", "0"), (1, 2, 1, 1, "1", "0", "0"), (1, 2, 1, 1, "1", "0", "0")]
+    star = make_star(spark, [(1, DAY, 1, "delivered")], lines)
+    assert {r.rule: r.violations for r in quality.constraint_violations(star).collect()}["line_key"] == 2
+
+
 def test_reps_with_nearly_equal_ratios_rank_apart(spark):
     rows = [(1, 1, "A", "N", Decimal("30000000.00"), Decimal("10000000.00")),
             (2, 2, "B", "N", Decimal("30000000.00"), Decimal("10000000.01"))]
