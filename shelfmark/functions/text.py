@@ -40,3 +40,34 @@ def folded_name(name: Column) -> Column:
     if _fold_udf is None:
         _fold_udf = _make_fold_udf()
     return _fold_udf(name)
+
+
+def _make_key_udf():
+    # Built inside a function for the same reason as above.
+    def key_batch(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def plain(text):
+            return "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch))
+
+        def key(text):
+            # Through upper case, as some letters have several lower-case forms.
+            return " ".join(plain(plain(text).upper().casefold()).split())
+
+        return names.map(key, na_action="ignore")
+
+    return F.pandas_udf(key_batch, StringType())
+
+
+_key_udf = None
+
+
+def business_key(name: Column) -> Column:
+    """A key equal for texts that differ only in letter case, accents or the amount of white space.
+
+    Blank texts give an empty key.
+    """
+    global _key_udf
+    if _key_udf is None:
+        _key_udf = _make_key_udf()
+    return _key_udf(name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.functions import dates
-from shelfmark.operators import alerts, cohorts, kpis, pareto, profile, quality, ranking, rfm
+from shelfmark.operators import alerts, cohorts, identity, kpis, pareto, profile, quality, ranking, rfm
 from shelfmark.plans import storage
 from shelfmark.sources import schemas
 from shelfmark.sources.star import Star
@@ -240,3 +240,33 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str) ->
     headers.write.mode("overwrite").parquet(f"{base}/clean_order_headers")
     lines.write.mode("overwrite").parquet(f"{base}/clean_order_lines")
     return stored
+
+
+def merge_duplicate_shops(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Move the orders of shops keyed twice to one id each; return every shop with its master and its orders.
+
+    Writes ``shop_masters``, ``orders`` (current orders under their master's id) and
+    ``shops_to_review`` (names found in several towns).  Fails if an order was lost or repeated
+    on the way.  Tables are overwritten whole, so a rerun gives the same ones.
+    """
+    star = Star.read(spark, data_dir)
+    base = out_dir.rstrip("/")
+    identity.shop_masters(star.shops).write.mode("overwrite").parquet(f"{base}/shop_masters")
+    masters = spark.read.parquet(f"{base}/shop_masters")
+    identity.orders_of_masters(star.orders, masters).write.mode("overwrite").parquet(f"{base}/orders")
+    check_orders_kept(star.order_headers, spark.read.parquet(f"{base}/orders"))
+    (star.shops.join(masters.where("needs_review").select("shop_id", "master_id"), "shop_id")
+     .write.mode("overwrite").parquet(f"{base}/shops_to_review"))
+    counts = star.orders.groupBy("shop_id").agg(F.count(F.lit(1)).alias("orders"))
+    return (masters.join(counts, "shop_id", "left")
+            .select("shop_id", "master_id", "needs_review", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
+            .orderBy("shop_id"))
+
+
+def check_orders_kept(headers: DataFrame, stored: DataFrame) -> None:
+    """Raise unless ``stored`` holds every order of ``headers`` exactly once."""
+    known = headers.select("order_id").distinct().withColumn("known", F.lit(1))
+    kept = stored.groupBy("order_id").agg(F.count(F.lit(1)).alias("kept"))
+    wrong = known.join(kept, "order_id", "full").where("known is null or kept is null or kept != 1").count()
+    if wrong:
+        raise ValueError(f"{wrong} orders were lost, repeated or invented while shops were merged")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import (alerts, approx, basket, cohorts, kpis, pareto, patterns, profile,
-                                 quality, ranking, rfm, transforms, trends)
+from shelfmark.operators import (alerts, approx, basket, cohorts, forecast, kpis, pareto, patterns, profile,
+                                 quality, ranking, restatement, rfm, sketches, survival, transforms, trends)
 from shelfmark.operators.ordering import global_positions
 from shelfmark.plans import jobs as _jobs
 from shelfmark.session import run_dir as _run_dir
@@ -557,6 +557,36 @@ def sql_views(spark, data_dir):
     return listed
 
 
+def demand_forecast(spark, data_dir):
+    """Units of every product for the next three months, with a year's backtest."""
+    s = _star(spark, data_dir)
+    return forecast.demand_forecast(s.delivered_sales, s.as_of())
+
+
+def month_close_restatement(spark, data_dir):
+    """Delivered revenue per month at its close and today, with the orders that came or went."""
+    s = _star(spark, data_dir)
+    return restatement.month_close_restatement(s.order_headers, s.lines, s.shops, s.products, s.sales_reps)
+
+
+def merge_duplicate_shops(spark, data_dir):
+    """Every shop with the id its business goes by; orders are stored under that id."""
+    return _jobs.merge_duplicate_shops(spark, data_dir, _run_dir(spark, "merge_duplicate_shops"))
+
+
+def churn_survival(spark, data_dir):
+    """Share of each channel's shops still buying after any length of time."""
+    s = _star(spark, data_dir)
+    return survival.churn_survival(s.delivered_sales, s.as_of())
+
+
+def distinct_sketch_store(spark, data_dir):
+    """Distinct buyers of the last 90 days, per day and channel, from stored daily sketches."""
+    path = f"{_run_dir(spark, 'buyer_sketches')}/buyers"
+    sketches.store_buyers(_star(spark, data_dir).delivered_sales, path)
+    return sketches.rolling_buyers(spark, path)
+
+
 HEADERS_FILE = "order_headers.parquet"
 
 
