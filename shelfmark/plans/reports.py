@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import (alerts, approx, basket, cohorts, forecast, kpis, pareto, patterns, profile,
-                                 quality, ranking, restatement, rfm, sketches, survival, transforms, trends)
+from shelfmark.operators import (alerts, approx, basket, cohorts, forecast, kpis, pareto, patterns,
+                                 product_signals, profile, quality, ranking, restatement, rfm, sketches, survival, transforms, trends)
 from shelfmark.operators.ordering import global_positions
 from shelfmark.plans import jobs as _jobs
 from shelfmark.session import run_dir as _run_dir
 from shelfmark.sources.star import Star, sales_view as _sales_view
-from shelfmark.streaming import orders_stream as _stream
+from shelfmark.streaming.order_store import run_order_stream
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -587,31 +587,44 @@ def distinct_sketch_store(spark, data_dir):
     return sketches.rolling_buyers(spark, path)
 
 
+def basket_itemsets(spark, data_dir, min_count=25):
+    """Sets of three or more products often bought in the same delivered order."""
+    s = _star(spark, data_dir)
+    return basket.basket_itemsets(s.lines, s.delivered_orders, s.products, min_count)
+
+
+def sales_change_points(spark, data_dir):
+    """The months in which a product's sales moved to a lasting new level."""
+    return product_signals.sales_change_points(_star(spark, data_dir).delivered_sales)
+
+
+def price_elasticity(spark, data_dir):
+    """Per product, how strongly its sales react to its price."""
+    return product_signals.price_elasticity(_star(spark, data_dir).delivered_sales)
+
+
 HEADERS_FILE = "order_headers.parquet"
 
 
 def monthly_kpi_stream(spark, data_dir):
-    """Stream the header versions of ``data_dir`` and return the maintained monthly board.
+    """Stream the header versions of ``data_dir`` and return the maintained monthly board."""
+    store = run_order_stream(spark, data_dir, _run_dir(spark, "monthly_kpi_stream"), _star(spark, data_dir), HEADERS_FILE)
+    return store.read("kpis").orderBy("year_month")
 
-    The static side (lines, shops, products, reps) is loaded once as a clean
-    star, so each micro-batch joins stored, measured, de-duplicated lines.
-    """
-    work = _run_dir(spark, "monthly_kpi_stream")
-    _jobs.load_star(spark, data_dir, f"{work}/star")
-    static = Star.read_clean(spark, f"{work}/star")
-    _stream.run_order_stream(spark, data_dir, work, static, boards=("kpi",), pattern=HEADERS_FILE)
-    return _stream.read_kpi_board(spark, work)
+
+def monthly_line_store(spark, data_dir):
+    """Stream the header versions of ``data_dir`` and return the order lines kept by month."""
+    store = run_order_stream(spark, data_dir, _run_dir(spark, "monthly_line_store"), _star(spark, data_dir), HEADERS_FILE)
+    return store.read("lines")
 
 
 def daily_status_stream(spark, data_dir):
     """Stream the header versions of ``data_dir`` and return the per-day status board."""
-    work = _run_dir(spark, "daily_status_stream")
-    _stream.run_order_stream(spark, data_dir, work, boards=("status",), pattern=HEADERS_FILE)
-    return _stream.read_status_board(spark, work)
+    store = run_order_stream(spark, data_dir, _run_dir(spark, "daily_status_stream"), pattern=HEADERS_FILE)
+    return store.read("days").orderBy("order_date")
 
 
 def order_upsert(spark, data_dir):
     """Stream the header versions of ``data_dir`` into the current-orders table."""
-    work = _run_dir(spark, "order_upsert")
-    _stream.run_order_stream(spark, data_dir, work, boards=(), pattern=HEADERS_FILE)
-    return _stream.read_current_orders(spark, f"{work}/current_orders").orderBy("order_id")
+    store = run_order_stream(spark, data_dir, _run_dir(spark, "order_upsert"), pattern=HEADERS_FILE)
+    return store.read("orders").orderBy("order_id")

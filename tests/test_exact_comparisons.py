@@ -8,7 +8,6 @@ import pytest
 from conftest_star import make_star
 from shelfmark import session
 from shelfmark.operators import alerts, basket, kpis, pareto, patterns, quality
-from shelfmark.streaming import orders_stream as stream
 
 DAY = dt.date(2024, 1, 10)
 
@@ -96,29 +95,6 @@ def test_category_affinity_by_hand(spark):
     assert (row.category_a, row.category_b, row.together, row.support_pct, row.lift) == ("x", "y", 2, Decimal("66.7"), 1)
 
 
-def header(spark, date, loaded):
-    return make_star(spark, [(1, date, 1, "delivered", loaded)], [(1, 1, 1, 1, "1", "0", "0")]).order_headers
-
-
-def test_a_replayed_batch_refreshes_the_month_an_order_left(spark, tmp_path):
-    log = str(tmp_path / "log")
-    january, february = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
-    stream.upsert_current_orders(spark, header(spark, january, dt.datetime(2024, 2, 1)), log, 0)
-    moved = header(spark, february, dt.datetime(2024, 2, 2))
-    first = stream.upsert_current_orders(spark, moved, log, 1)
-    # The run stops here, before its boards are written; the same batch comes again.
-    assert stream.upsert_current_orders(spark, moved, log, 1) == first == ["2024-01", "2024-02"]
-    assert [r.order_date for r in stream.read_current_orders(spark, log).collect()] == [february]
-
-
-def test_a_batch_stopped_while_writing_is_not_read(spark, tmp_path):
-    log = tmp_path / "log"
-    stream.upsert_current_orders(spark, header(spark, DAY, dt.datetime(2024, 2, 1)), str(log), 0)
-    stream.upsert_current_orders(spark, header(spark, dt.date(2024, 3, 1), dt.datetime(2024, 3, 2)), str(log), 1)
-    (log / "batch-00000000000000000001" / "_SUCCESS").unlink()
-    assert [r.order_date for r in stream.read_current_orders(spark, str(log)).collect()] == [DAY]
-
-
 def test_a_cluster_without_a_shared_folder_is_an_error():
     class Context:
         master = "spark://host:7077"

@@ -1,73 +1,127 @@
 """Streamed header versions must end in the same tables as the batch analyses,
-whatever the batch cuts, with replays and restarts."""
+whatever the batch cuts, with replays, stops and restarts."""
 
+import datetime as dt
 import os
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest_star import make_star
 from oracle_compare import compare
+from shelfmark.functions import dates
 from shelfmark.operators import kpis
+from shelfmark.plans import reports
 from shelfmark.sources.star import Star
-from shelfmark.streaming import orders_stream as st
+from shelfmark.streaming import order_store
+from shelfmark.streaming.order_store import OrderStore, run_order_stream
 
 
-def test_stream_boards_equal_batch_views_and_survive_restart(spark, sf0001):
-    star = Star.read(spark, sf0001)
-    work = tempfile.mkdtemp(prefix="stream-")
-    source = os.path.join(work, "source")
-    os.makedirs(source)
-    headers = star.order_headers.orderBy("loaded_at").collect()
-    n = len(headers)
-    schema = star.order_headers.schema
-    for i, start in enumerate(range(0, n, max(1, n // 4))):
-        chunk = headers[start:start + max(1, n // 4)]
-        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(os.path.join(work, f"part{i}"))
-        for f in os.listdir(os.path.join(work, f"part{i}")):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(work, f"part{i}", f), os.path.join(source, f"{i:03d}-{f}"))
-    out = os.path.join(work, "out")
-    st.run_order_stream(spark, source, out, star, max_files_per_trigger=1)
-    want = kpis.kpi_monthly_view(star.delivered_sales).drop("year", "month")
-    got = st.read_kpi_board(spark, out)
-    assert compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
-
-    status = st.read_status_board(spark, out).collect()
+def same(got, want):
+    return compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()]) == []
+
+
+def expected(star):
+    """What each table of the store must hold after all versions of ``star``."""
     orders = star.orders
-    want_days = orders.groupBy("order_date").agg(
-        F.count(F.lit(1)), F.count_if(F.col("status") == "delivered"),
-        F.count_if(F.col("status") == "cancelled"), F.count_if(F.col("status") == "pending"))
-    assert compare([tuple(r) for r in status], [tuple(r) for r in want_days.collect()]) == []
+    s = F.col("status")
+    return {
+        "orders": orders,
+        "lines": star.lines.join(orders, "order_id").withColumn("year_month", dates.year_month(F.col("order_date"))),
+        "days": orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"), *[
+            F.count_if(s == v).alias(v) for v in ("delivered", "cancelled", "pending")]),
+        "kpis": kpis.kpi_monthly_view(star.delivered_sales),
+    }
+
 
-    # Restart with the same checkpoint: nothing new, nothing counted twice.
-    st.run_order_stream(spark, source, out, star, max_files_per_trigger=1)
-    again = st.read_kpi_board(spark, out)
-    assert compare([tuple(r) for r in again.collect()], [tuple(r) for r in want.collect()]) == []
+def check(store, star):
+    for table, want in expected(star).items():
+        assert same(store.read(table), want), table
 
 
-def test_upsert_is_idempotent_and_ignores_older_versions(spark, sf0001):
+def test_files_cut_anywhere_and_a_restart_give_the_batch_tables(spark, sf0001, tmp_path):
     star = Star.read(spark, sf0001)
-    state = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "current")
-    newest_first = star.order_headers.orderBy(F.col("loaded_at").desc())
-    half = newest_first.limit(int(star.order_headers.count() / 2))
-    rest = newest_first.subtract(half)
-    st.upsert_current_orders(spark, half, state)
-    st.upsert_current_orders(spark, rest, state)
-    st.upsert_current_orders(spark, half, state)
-    got = st.read_current_orders(spark, state)
-    want = star.orders
-    assert compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*st.HEADER_COLUMNS).collect()]) == []
+    source = tmp_path / "source"
+    source.mkdir()
+    headers = star.order_headers.orderBy("loaded_at").collect()
+    step = len(headers) // 4 + 1
+    for i in range(4):
+        part = tmp_path / f"part{i}"
+        spark.createDataFrame(headers[i * step:(i + 1) * step], star.order_headers.schema).coalesce(1).write.parquet(str(part))
+        for f in part.glob("*.parquet"):
+            os.link(f, source / f"{i:03d}-{f.name}")
+    store = run_order_stream(spark, str(source), str(tmp_path / "out"), star, max_files_per_trigger=1)
+    check(store, star)
+    before = store.catalogue()
+    again = run_order_stream(spark, str(source), str(tmp_path / "out"), star, max_files_per_trigger=1)
+    assert again.catalogue() == before
+
+
+D, MONTHS = dt.date, ["2024-01", "2024-02"]
+
+
+def versions():
+    """Three batches: new orders; changes, one into another month and one late and old; a month that empties."""
+    def at(month, day):
+        return dt.datetime(2024, month, day)
+
+    first = [(1, D(2024, 1, 5), 1, "pending", at(1, 5)), (2, D(2024, 1, 6), 2, "delivered", at(1, 6)),
+             (3, D(2024, 3, 1), 1, "delivered", at(3, 1))]
+    second = [(1, D(2024, 2, 1), 1, "delivered", at(2, 2)), (2, D(2024, 1, 9), 2, "pending", at(1, 2)),
+              (4, D(2024, 2, 3), 2, "delivered", at(2, 3)), (4, D(2024, 2, 3), 2, "delivered", at(2, 3))]
+    third = [(3, D(2024, 2, 1), 1, "cancelled", at(3, 2))]
+    return first, second, third
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    lines = [(o, n, n, o, 10, "0", 1) for o in range(1, 6) for n in (1, 2)]
+    batches = versions()
+    return make_star(spark, [h for b in batches for h in b], lines), [make_star(spark, b, lines).order_headers for b in batches]
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark, small, tmp_path):
+    star, (first, second, third) = small
+    store = OrderStore(spark, str(tmp_path), star)
+    assert store.merge(first) == ["2024-01", "2024-03"]
+    march = store.catalogue()["lines", "2024-03"]
+    assert store.merge(second) == MONTHS and store.catalogue()["lines", "2024-03"] == march
+    assert store.merge(second) == [] == store.merge(first)  # replays
+    assert store.merge(third) == ["2024-02", "2024-03"] and ("lines", "2024-03") not in store.catalogue()
+    check(store, star)
+
+
+def test_a_stop_at_any_write_loses_and_repeats_nothing(spark, small, tmp_path, monkeypatch):
+    star, (first, second, third) = small
+    store = OrderStore(spark, str(tmp_path), star)
+    store.merge(first)
+    before, write = store.catalogue(), order_store.write_table
+    for stop in range(1, 7):
+        calls = []
+
+        def stopping(df, path, part=None):
+            calls.append(path)
+            if len(calls) == stop:
+                # Some rows are written when the run stops.
+                write(df.limit(1), f"{path}/_temporary" if "catalogue" in path else path, part)
+                raise RuntimeError("stopped")
+            write(df, path, part)
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(order_store, "write_table", stopping)
+            store.merge(second)
+        assert store.catalogue() == before
+    store.merge(second)
+    store.merge(third)
+    check(store, star)
 
 
 def test_streams_on_tables_with_repeats_and_late_rows(spark, data_root):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
-        import pytest
         pytest.skip("odd tables not found")
-    from shelfmark.plans import reports
-    star = Star.read(spark, folder)
-    got = reports.monthly_kpi_stream(spark, folder).collect()
-    want = kpis.kpi_monthly_view(star.delivered_sales).drop("year", "month").collect()
-    assert compare([tuple(r) for r in got], [tuple(r) for r in want]) == []
-    upserted = reports.order_upsert(spark, folder).collect()
-    assert compare([tuple(r) for r in upserted], [tuple(r) for r in star.orders.collect()]) == []
+    want = expected(Star.read(spark, folder))
+    assert same(reports.monthly_kpi_stream(spark, folder), want["kpis"])
+    assert same(reports.monthly_line_store(spark, folder), want["lines"])
+    assert same(reports.order_upsert(spark, folder), want["orders"])
+    assert same(reports.daily_status_stream(spark, folder), want["days"])
