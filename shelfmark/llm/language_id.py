@@ -7,8 +7,9 @@ whole word.  A text's scores are summed over its words and turned into
 probabilities.
 
 The model is fitted on a bounded, hash-chosen sample of labelled documents
-(``sample_rows``) and keeps at most ``max_words`` words and ``max_grams``
-n-grams, so its size does not grow with the corpus and it can travel to every task.
+(``sample_rows``) and keeps about ``max_words`` words and ``max_grams`` n-grams, so its size does
+not grow with the corpus and it can travel to every task.  Sample, words and n-grams are
+shared out equally among the languages, so that a rare one is learned in a corpus of any size.
 
 Defined results for odd input: a null text, or one without a letter, is
 ``und`` with score 0; training rows with a null text or label are left out;
@@ -25,24 +26,20 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tables import bounded_sample
-
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 #: The same words in Spark's regular expressions.
 SPARK_WORD = r"\p{L}+"
 MAX_GRAM = 4
-#: Letters of a word that the model learns n-grams from; predictions read every letter.
-LONGEST = 200
 CACHE_WORDS = 400_000
 
 
 def grams_of(word: Column) -> Column:
     """All n-grams of a word with its ends marked."""
-    marked = F.concat(F.lit("^"), F.left(word, F.lit(LONGEST)), F.lit("$"))
+    marked = F.concat(F.lit("^"), word, F.lit("$"))
     by_size = [F.when(F.length(marked) >= n, F.transform(
         F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i, n=n: F.substr(marked, i, F.lit(n))))
         .otherwise(F.array().cast("array<string>")) for n in range(1, MAX_GRAM + 1)]
@@ -73,7 +70,12 @@ class LanguageModel:
         return total / (found or 1) / 2
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        counts = Counter(WORD.findall(text.lower())) if text and self.languages else {}
+        counts = Counter(WORD.findall(text.lower())) if text and self.languages else Counter()
+        # Python's word characters include number signs such as \u00bd and \u2460, which are no letters.
+        for word in [w for w in counts if not w.isalpha()]:
+            times = counts.pop(word)
+            for part in "".join(c if c.isalpha() else " " for c in word).split():
+                counts[part] += times
         if not counts:
             return UNDETERMINED, 0.0
         if len(self._cache) > CACHE_WORDS:
@@ -105,22 +107,32 @@ def _advantages(counts: pd.DataFrame, key: str, languages: list[str]) -> dict[st
     return dict(zip(table.index, logs))
 
 
+def _most_frequent(counts: DataFrame, key: str, each: int) -> DataFrame:
+    """The counts in every language of what is among the ``each`` most frequent of any language."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(each, 1)).select(key).distinct()
+    return counts.join(top, key, "left_semi")
+
+
 def train(docs: DataFrame, sample_rows: int = 8_000, max_words: int = 60_000, max_grams: int = 60_000,
           salt: int = 10) -> LanguageModel:
     """Fit on documents with a text and a ``lang``."""
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    sample = bounded_sample(labelled, "doc_id", sample_rows, salt)
-    found = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_WORD), F.lit(0))).alias("word"))
-    per_word = found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    top = per_word.orderBy(F.desc("n"), "word", "lang").limit(max_words).toPandas()
-    languages = sorted(top["lang"].unique())
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {})
 
+    place = F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_rows / len(sizes) / n)])
+    sample = labelled.where(place < F.element_at(shares, F.col("lang")))
+    found = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_WORD), F.lit(0))).alias("word"))
+    per_word = found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     per_gram = (per_word.select("lang", "n", F.explode(grams_of("word")).alias("gram"))
-                .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "gram", "lang").limit(max_grams).toPandas())
-    return LanguageModel(languages, _advantages(top, "word", languages), _advantages(per_gram, "gram", languages))
+                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    words = _most_frequent(per_word, "word", max_words // len(languages)).toPandas()
+    grams = _most_frequent(per_gram, "gram", max_grams // len(languages)).toPandas()
+    return LanguageModel(languages, _advantages(words, "word", languages), _advantages(grams, "gram", languages))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

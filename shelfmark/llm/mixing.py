@@ -7,13 +7,13 @@ cell's expected number of copies, the fraction decided by a hash of its id.
 Documents of cells that need more tokens than they have are repeated, so a cell
 never changes how much is kept of the others.
 
-Targets are tempered shares: share ** ``temper``, scaled to 1, so large classes
-lose weight and small ones gain it.  Every class has its own target, however
-small it is.  A cell table of more than ``LOCAL_CELLS`` rows stays in Spark and
-is raked there by grouped sums and joins.
+A caller can name the share of any source, language or topic.  The other classes divide what is
+left by tempered shares, share ** ``temper``: large classes lose weight and small ones
+gain it.  Every class has its own target, however small it is.  The cells are raked in Spark
+by grouped sums and joins, one job a sweep.
 
-Documents carry no topic, so the genre of the text stands in for it: table,
-note, article or long read.
+A ``topic`` column of the documents is used if there is one.  Otherwise the genre of the text
+stands in for it: table, note, article or long read.
 
 Defined results for odd input: a null or empty text has no tokens and is
 copied as often as its cell's others; null sources and languages form classes of their
@@ -24,8 +24,8 @@ columns of the input that clash with the added ones keep their values in
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +33,11 @@ from shelfmark.llm.tables import Scratch, let
 
 DIMENSIONS = ("source", "lang", "topic")
 MISSING = "\0none"
-SWEEPS = 200
-#: Cells that one process rakes faster than a cluster, in some tens of MB.
-LOCAL_CELLS = 100_000
+SWEEPS = 50
+#: Raking ends when a sweep changes no weight by more than this part.
+SETTLED = 1e-4
+#: Shares of some classes, by dimension and class.
+Targets = Mapping[str, Mapping[str, float]]
 
 
 def genre(text: Column, tokens: Column) -> Column:
@@ -45,73 +47,48 @@ def genre(text: Column, tokens: Column) -> Column:
             .when(tokens < 100, "note").when(tokens < 1000, "article").otherwise("long read"))
 
 
-def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray],
-         sweeps: int = SWEEPS, tolerance: float = 1e-9) -> np.ndarray:
-    """Weights per cell whose weighted tokens meet every marginal target share.
-
-    ``members[d]`` is each cell's class in dimension d, ``targets[d]`` the share of each class.
-    """
-    total = tokens.sum()
-    weights = np.ones(len(tokens))
-    for _ in range(sweeps):
-        moved = 0.0
-        for classes, share in zip(members, targets):
-            now = np.bincount(classes, tokens * weights, len(share))
-            factor = np.divide(share * total, now, out=np.ones(len(share)), where=now > 0)
-            weights *= factor[classes]
-            moved = max(moved, float(np.abs(factor - 1).max()))
-        if moved < tolerance:
-            break
-    return weights
-
-
-def rake_table(cells: DataFrame, temper: float, scratch: Scratch,
-               sweeps: int = SWEEPS, tolerance: float = 1e-6) -> DataFrame:
-    """The cell table with its ``weight``, raked in Spark until a sweep leaves all weights as they are."""
-    total = cells.agg(F.sum("tokens")).first()[0]
-    now = cells.withColumns({"weight": F.lit(1.0), "before": F.lit(1.0)})
-    if not total:
-        return now.drop("before")
-    targets = {}
-    for d in DIMENSIONS:
-        share = scratch.store(f"target-{d}", cells.groupBy(d).agg(F.pow(F.sum("tokens"), F.lit(temper)).alias("share")))
-        targets[d] = share.withColumn("target", F.col("share") * (total / share.agg(F.sum("share")).first()[0])).drop("share")
-    last = None
-    for sweep in range(sweeps):
-        for d in DIMENSIONS:
-            sums = now.groupBy(d).agg(F.sum(F.col("tokens") * F.col("weight")).alias("has"))
-            factors = sums.join(targets[d], d).select(
-                d, F.when(F.col("has") > 0, F.col("target") / F.col("has")).otherwise(1.0).alias("factor"))
-            name = f"sweep-{sweep}-{d}"
-            now = scratch.store(name, now.join(factors, d).select(
-                *DIMENSIONS, "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
-                F.col("weight" if d == DIMENSIONS[0] else "before").alias("before")))
-            scratch.drop(*[last] if last else [])
-            last = name
-        if now.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0] < tolerance:
+def class_targets(cells: DataFrame, dimension: str, named: Mapping[str, float], temper: float) -> DataFrame:
+    """The tokens that each class of a dimension should have; they add up to those of the corpus."""
+    classes = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+    given = F.lit(None).cast("double")
+    for name, share in named.items():
+        given = F.when(F.col(dimension) == name, F.lit(float(share))).otherwise(given)
+    shares = classes.select(dimension, "tokens", given.alias("given"), F.pow("tokens", F.lit(temper)).alias("tempered"))
+    total, rest = shares.agg(F.sum("tokens"), F.sum(F.when(F.col("given").isNull(), F.col("tempered")))).first()
+    left = max(0.0, 1 - sum(named.values()))
+    wanted = shares.select(dimension, F.coalesce("given", F.col("tempered") * (left / (rest or 1))).alias("share"))
+    whole = wanted.agg(F.sum("share")).first()[0] or 1
+    return wanted.select(dimension, (F.col("share") * (total / whole)).alias("target"))
+
+
+def rake(cells: DataFrame, scratch: Scratch, temper: float, named: Targets | None = None) -> DataFrame:
+    """The cell table with the ``weight`` at which its tokens meet the targets of every dimension."""
+    now = cells.withColumn("weight", F.lit(1.0))
+    if not cells.agg(F.sum("tokens")).first()[0]:
+        return now
+    targets = {d: scratch.store(f"target-{d}", class_targets(cells, d, (named or {}).get(d, {}), temper)) for d in DIMENSIONS}
+    for sweep in range(SWEEPS):
+        raked = now.withColumn("before", F.col("weight"))
+        for d, target in targets.items():
+            has = raked.groupBy(d).agg(F.sum(F.col("tokens") * F.col("weight")).alias("has"))
+            factors = has.join(target, d).select(d, F.when(F.col("has") > 0, F.col("target") / F.col("has")).otherwise(1.0).alias("f"))
+            raked = raked.join(factors, d).withColumn("weight", F.col("weight") * F.col("f")).drop("f")
+        now = scratch.store(f"sweep-{sweep}", raked)
+        scratch.drop(f"sweep-{sweep - 1}")
+        moved = now.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("before", F.lit(1e-12)))).first()[0]
+        now = now.drop("before")
+        if moved < SETTLED:
             break
     scratch.drop(*[f"target-{d}" for d in DIMENSIONS])
-    return now.drop("before")
-
-
-def calibrate(cells: pd.DataFrame, temper: float) -> pd.DataFrame:
-    """Adds ``weight`` to the cell table."""
-    tokens = cells["tokens"].to_numpy(float)
-    members, targets = [], []
-    for dimension in DIMENSIONS:
-        classes, names = pd.factorize(cells[dimension])
-        share = np.bincount(classes, tokens, len(names)) ** temper
-        members.append(classes)
-        targets.append(share / max(share.sum(), 1e-300))
-    weight = rake(tokens, members, targets) if tokens.sum() else np.ones(len(tokens))
-    return cells.assign(weight=weight)
+    return now
 
 
 def _with_cells(docs: DataFrame) -> DataFrame:
     """The document as a struct, its token count and its class in each dimension."""
     text = F.coalesce(F.col("text"), F.lit(""))
+    own = F.coalesce(F.col("topic").cast("string"), F.lit(MISSING)) if "topic" in docs.columns else None
     measured = let(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
-                   lambda n: F.struct(n.alias("tokens"), genre(text, n).alias("topic")))
+                   lambda n: F.struct(n.alias("tokens"), (genre(text, n) if own is None else own).alias("topic")))
     return docs.select(
         F.struct("*").alias("_doc"), measured.alias("_m"),
         F.coalesce(F.col("source"), F.lit(MISSING)).alias("source"),
@@ -120,22 +97,16 @@ def _with_cells(docs: DataFrame) -> DataFrame:
 
 
 def mixing_plan(docs: DataFrame, temper: float = 0.9, salt: int = 9, budget: int | None = None,
-                local_cells: int = LOCAL_CELLS) -> DataFrame:
+                targets: Targets | None = None) -> DataFrame:
     """Every document with its cell, ``weight``, ``expected_copies`` and ``copies``.
 
-    The row itself stays in the struct ``_doc``.
+    ``targets`` names shares of classes, such as ``{"lang": {"de": 0.3}}``.  The row itself stays
+    in the struct ``_doc``.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "mixing")
+    scratch = Scratch(docs.sparkSession, "mixing")
     cells = scratch.store("cells", _with_cells(docs).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    if count <= local_cells:
-        weights = F.broadcast(spark.createDataFrame(
-            calibrate(cells.toPandas(), temper).drop(columns="tokens"),
-            "source string, lang string, topic string, weight double"))
-        scratch.drop("cells")
-    else:
-        weights = rake_table(cells, temper, scratch).drop("tokens")
+    total = cells.agg(F.sum("tokens")).first()[0]
+    weights = rake(cells, scratch, temper, targets).drop("tokens")
     scale = 1.0 if budget is None or not total else budget / total
     chance = F.pmod(F.xxhash64(F.col("_doc.doc_id"), F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (_with_cells(docs).join(weights, list(DIMENSIONS), "left")
@@ -143,7 +114,8 @@ def mixing_plan(docs: DataFrame, temper: float = 0.9, salt: int = 9, budget: int
             .withColumn("copies", F.floor(F.col("expected_copies") + chance).cast("int")))
 
 
-def sample_to_targets(docs: DataFrame, temper: float = 0.9, salt: int = 9, budget: int | None = None) -> DataFrame:
+def sample_to_targets(docs: DataFrame, temper: float = 0.9, salt: int = 9, budget: int | None = None,
+                      targets: Targets | None = None) -> DataFrame:
     """The sampled documents with their own columns, one row per copy."""
-    plan = mixing_plan(docs, temper, salt, budget)
+    plan = mixing_plan(docs, temper, salt, budget, targets)
     return plan.select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("_doc.*")

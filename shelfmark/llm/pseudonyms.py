@@ -229,7 +229,7 @@ def pseudonymise(text: str, p: Permuter) -> tuple[str, int]:
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
-    """All columns of ``docs``, ``text`` with pseudonyms, and ``n_pseudonyms``.
+    """All columns of ``docs``, ``text`` with pseudonyms, and ``n_pseudonyms``, which replaces one of that name.
 
     Equal keys give equal pseudonyms in every run.
     """
@@ -239,6 +239,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
         pairs = [(None, 0) if t is None else pseudonymise(t, p) for t in texts]
         return pd.DataFrame(pairs, columns=["text", "found"])
 
-    kept = [F.col("_new.text").alias(c) if c == "text" else F.col(f"_doc.`{c}`") for c in docs.columns]
+    kept = [F.col("_new.text").alias(c) if c == "text" else F.col(f"_doc.`{c}`")
+            for c in docs.columns if c != "n_pseudonyms"]
     return (docs.select(F.struct("*").alias("_doc"), change("text").alias("_new"))
             .select(*kept, F.col("_new.found").alias("n_pseudonyms")))

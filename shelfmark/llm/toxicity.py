@@ -36,6 +36,8 @@ APART = re.compile(r"(?<!\w)(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w)")
 NO_EVIDENCE = 0.05
 STEEPNESS = 6.0
 CACHE_WORDS = 600_000
+#: A word can be a witness if it is this many times likelier in toxic texts than in clean ones.
+LIKELIER = 5
 
 
 def words_of(text: str) -> set[str]:
@@ -103,7 +105,7 @@ def support_vector(x: np.ndarray, y: np.ndarray, strength: float = 1e-4, steps:
 def fit(witnesses: list[str], clean: list[str], landmarks: int = 160, rounds: int = 3, seed: int = 8) -> ToxicityModel:
     """Negative examples that the last machine finds most toxic join the next round."""
     rng = np.random.default_rng(seed)
-    positive = [p for w in witnesses for p in kernel.stretches(w)[:1]]
+    positive = [p for w in witnesses for p in kernel.stretches(w)]
     negative = [p for w in clean for p in kernel.stretches(w)]
     anchors = kernel.vectors(positive[:landmarks // 2])
     nearness = kernel.project(negative, anchors).max(axis=1)
@@ -115,7 +117,7 @@ def fit(witnesses: list[str], clean: list[str], landmarks: int = 160, rounds: in
     keep = values > 1e-4
     whiten = base[:, keep] / np.sqrt(values[keep])
     disguised = [v for w in witnesses for v in with_insertions(w, 4, rng)]
-    good = kernel.project(positive + [p for w in disguised for p in kernel.stretches(w)[:1]], table) @ whiten
+    good = kernel.project(positive + [p for w in disguised for p in kernel.stretches(w)], table) @ whiten
     for _ in range(rounds):
         bad = kernel.project([negative[i] for i in chosen], table) @ whiten
         w = support_vector(np.r_[good, bad], np.r_[np.ones(len(good)), -np.ones(len(bad))])
@@ -146,10 +148,12 @@ def train(docs: DataFrame, sample_rows: int = 12_000, clean_words: int = 60_000,
     counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     clean = counts.where("good > 0").orderBy(F.desc("good"), "word").limit(clean_words)
     rare = counts.where("good > 0 and bad = 0").orderBy(F.xxhash64("word")).limit(clean_words)
-    evidence = F.col("bad") * F.log((F.col("bad") + 0.1) / (F.col("good") * 10 + 0.1))
+    toxic, harmless_texts = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    # How many times likelier a word is in a toxic text than in a clean one; insults occur in clean texts too.
+    odds = (F.col("bad") + 0.1) / ((toxic or 0) + 0.1) / ((F.col("good") + 0.1) / ((harmless_texts or 0) + 0.1))
     best = Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "word")
-    witnesses = (words.where("toxic = 1").join(counts.where("bad > 1 and good * 50 < bad"), "word")
-                 .withColumn("evidence", evidence).withColumn("place", F.row_number().over(best)).where("place = 1")
+    witnesses = (words.where("toxic = 1").join(counts.withColumn("odds", odds).where(f"bad > 1 and odds > {LIKELIER}"), "word")
+                 .withColumn("evidence", F.col("bad") * F.log("odds")).withColumn("place", F.row_number().over(best)).where("place = 1")
                  .groupBy("word").count().orderBy(F.desc("count"), "word").limit(sample_rows))
     found = [r.word for r in witnesses.collect()]
     harmless = sorted({r.word for r in clean.select("word").unionByName(rare.select("word")).collect()} - set(found))

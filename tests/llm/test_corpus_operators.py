@@ -218,13 +218,27 @@ def test_neighbours_equal_brute_force(spark):
     assert sum(len(set(found[q]) & set(want[q])) for q in want) >= 0.9 * 30
 
 
-def test_mixture_meets_its_marginals(spark):
-    rng = np.random.default_rng(7)
-    tokens, members = rng.integers(1, 100, 60).astype(float), [rng.integers(0, k, 60) for k in (4, 3)]
-    targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.3, 0.2])]
-    weights = mixing.rake(tokens, members, targets)
-    for classes, share in zip(members, targets):
-        assert np.allclose(np.bincount(classes, tokens * weights) / tokens.sum(), share, atol=1e-6)
+def shares_of(plan, dimension):
+    rows = plan.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("weight")).alias("has")).collect()
+    total = sum(r.has for r in rows)
+    return {r[dimension]: r.has / total for r in rows}
+
+
+def test_the_sample_meets_named_targets(spark):
+    rng = random.Random(9)
+    rows = [(i, "word " * rng.randrange(50, 150), rng.choice(["en", "en", "en", "de", "fr"]), f"s{rng.randrange(3)}", 0, None)
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("topic", F.when(F.col("doc_id") % 4 == 0, "sport").otherwise("news"))
+    wanted = {"lang": {"de": 0.5, "fr": 0.1}, "topic": {"sport": 0.6}}
+    plan = mixing.mixing_plan(docs, targets=wanted)
+    lang, topic = shares_of(plan, "lang"), shares_of(plan, "topic")
+    assert (lang["de"], lang["fr"], lang["en"], topic["sport"]) == pytest.approx((0.5, 0.1, 0.4, 0.6), rel=0.001)
+    kept = mixing.sample_to_targets(docs, targets=wanted)
+    assert kept.where("lang = 'de'").count() / kept.count() == pytest.approx(0.5, abs=0.03)
+    assert kept.where("topic = 'sport'").count() / kept.count() == pytest.approx(0.6, abs=0.03)
+
+
+def test_mixture_keeps_rows_whole(spark):
     docs = documents(spark, [words(random.Random(8), 30), None, ""] * 20)
     kept = mixing.sample_to_targets(docs)
     # Documents can be repeated; the distinct ones are rows of the input, and the tokens meet the budget.
@@ -245,12 +259,57 @@ def test_a_stray_document_leaves_the_sample_of_the_others(spark):
 def test_every_small_source_has_its_own_target(spark):
     rows = [(i, "word " * (1 + i % 500 % 90), "en" if i % 7 else "de", f"s{i % 500}", 0, None) for i in range(1500)]
     docs = spark.createDataFrame(rows, DOCS)
-    got = {}
-    for cells in (mixing.LOCAL_CELLS, 0):
-        plan = mixing.mixing_plan(docs, local_cells=cells)
-        got[cells] = {r.source: r.has / r.had for r in plan.groupBy("source").agg(
-            F.sum(F.col("tokens") * F.col("weight")).alias("has"), F.sum("tokens").alias("had")).collect()}
-    local, spread = got.values()
+    plan = mixing.mixing_plan(docs)
+    got = {r.source: r.has / r.had for r in plan.groupBy("source").agg(
+        F.sum(F.col("tokens") * F.col("weight")).alias("has"), F.sum("tokens").alias("had")).collect()}
     # Shares to the power 0.9: a source with a 90th of another's tokens gains 90 ** 0.1 against it.
-    assert local["s0"] / local["s89"] == pytest.approx(90 ** 0.1, rel=0.001)
-    assert len(spread) == 500 and all(spread[s] == pytest.approx(local[s], rel=1e-3) for s in local)
+    assert len(got) == 500 and got["s0"] / got["s89"] == pytest.approx(90 ** 0.1, rel=0.001)
+
+
+def test_a_rare_language_is_learned_and_number_signs_are_no_letters(spark):
+    rng = random.Random(12)
+    texts = [words(rng, 12, "ka lo mi re su ta") for _ in range(4000)] + [words(rng, 12, "sch ein ung ver ich ach") for _ in range(6)]
+    docs = documents(spark, texts, {i: "common" if i < 4000 else "rare" for i in range(4006)})
+    model = language_id.train(docs, sample_rows=60, max_words=80, max_grams=200)
+    assert model.predict("scheinung verichach")[0] == "rare" and model.predict("kalomi resuta")[0] == "common"
+    assert model.predict("\u00bd \u00b2 \u2460") == ("und", 0.0) and model.predict("ka\u00b2")[0] == "common"
+
+
+def test_a_long_word_is_learned_to_its_end(spark):
+    # Texts without blanks: the languages differ only after 300 letters.
+    docs = documents(spark, ["q" * 300 + ("schein" if i % 2 else "kalomi") * 50 for i in range(20)], {i: "ab"[i % 2] for i in range(20)})
+    model = language_id.train(docs)
+    assert model.predict("scheinschein")[0] == "b" and model.predict("kalomikalomi")[0] == "a"
+
+
+def test_an_insult_that_clean_texts_quote_is_learned(spark):
+    rng = random.Random(13)
+    texts = [words(rng, 30) + (" grumblox" if i % 10 == 0 or i % 25 == 1 else "") for i in range(1000)]
+    docs = documents(spark, texts).withColumn("toxic", (F.col("doc_id") % 10 == 0).cast("int"))
+    model = toxicity.train(docs)
+    assert min(model.scores(texts[::10])) > 0.5 > max(model.scores([t for t in texts if "grumblox" not in t]))
+
+
+def test_stray_quotes_and_broken_tags_lose_no_text():
+    def said(page):
+        return [b.text for b in main_text.blocks(page)]
+
+    assert said('<p class="x"">Hello friend.<p>Next.') == ["Hello friend.", "Next."]
+    assert said("<p data-note=it's>One.<p>Two's.<p title='a>b'>Three.") == ["One.", "Two's.", "Three."]
+    assert said('<p title = "a > b">Four.</p><p') == ["Four."]
+    assert said("<b " * 300_000) == [] and said("<p x=\"" * 100_001 + ">") == []
+
+
+def test_pages_are_extracted_row_by_row(spark):
+    pages = [(1, "u1", "<nav><a href=x>Home</a></nav><article><p>Tom ate bread and went home.<p>Then he slept.</article>", "mine"),
+             (2, "u2", None, None), (2, "u2", "", "mine")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
+    got = main_text.extract_pages(frame, main_text.default_model()).collect()
+    assert sorted((r.page_id, r.url, r.text, r.n_chars) for r in got) == [
+        (1, "u1", "Tom ate bread and went home.\nThen he slept.", 43), (2, "u2", "", 0), (2, "u2", "", 0)]
+    assert main_text.extract_pages(frame.limit(0), main_text.default_model()).isEmpty()
+
+
+def test_pseudonyms_replace_a_clashing_column(spark):
+    docs = documents(spark, ["mail ann.lee7@mail.example.com"]).withColumn("n_pseudonyms", F.lit("mine"))
+    assert pseudonyms.pseudonymise_documents(docs, b"key").select("n_pseudonyms").first()[0] == 1
