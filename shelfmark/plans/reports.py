@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import (alerts, approx, basket, cohorts, forecast, kpis, pareto, patterns,
+from shelfmark.operators import (alerts, approx, basket, cohorts, forecast, history, kpis, pareto, patterns,
                                  product_signals, profile, quality, ranking, restatement, rfm, sketches, survival, transforms, trends)
 from shelfmark.operators.ordering import global_positions
 from shelfmark.plans import jobs as _jobs
@@ -628,3 +628,9 @@ def order_upsert(spark, data_dir):
     """Stream the header versions of ``data_dir`` into the current-orders table."""
     store = run_order_stream(spark, data_dir, _run_dir(spark, "order_upsert"), pattern=HEADERS_FILE)
     return store.read("orders").orderBy("order_id")
+
+
+def order_history(spark, data_dir):
+    """Stream the header versions of ``data_dir`` into a store and return every order's past values."""
+    store = run_order_stream(spark, data_dir, _run_dir(spark, "order_history"), pattern=HEADERS_FILE, history=True)
+    return history.order_history(store.read("versions"))

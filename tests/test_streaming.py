@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest_star import make_star
 from oracle_compare import compare
 from shelfmark.functions import dates
-from shelfmark.operators import kpis
+from shelfmark.operators import history, kpis
 from shelfmark.plans import reports
 from shelfmark.sources.star import Star
 from shelfmark.streaming import order_store
@@ -125,3 +125,28 @@ def test_streams_on_tables_with_repeats_and_late_rows(spark, data_root):
     assert same(reports.monthly_line_store(spark, folder), want["lines"])
     assert same(reports.order_upsert(spark, folder), want["orders"])
     assert same(reports.daily_status_stream(spark, folder), want["days"])
+
+
+def test_extracts_in_any_order_give_one_history(spark, tmp_path):
+    def at(day):
+        return dt.datetime(2024, 1, day)
+
+    # Order 1 is pending, cancelled for a day, and pending again until it is delivered; the cancelled version comes last.
+    day = D(2024, 1, 1)
+    rows = [(1, day, 1, "pending", at(1)), (1, day, 1, "pending", at(4)), (1, day, 1, "delivered", at(6)),
+            (1, day, 1, "cancelled", at(3)), (2, day, 2, "delivered", at(2))]
+    lines = [(1, 1, 1, 1, 1, 0, 0)]
+
+    def extract(*places):
+        return make_star(spark, [rows[i] for i in places], lines).order_headers
+
+    store = OrderStore(spark, str(tmp_path), history=True)
+    for part in (extract(2, 4, 4), extract(0, 1), extract(0, 1), extract(3)):
+        store.merge(part)
+    found = history.order_history(store.read("versions"))
+    assert [(r.order_id, r.status, r.valid_from, r.valid_to) for r in found.orderBy("order_id", "valid_from").collect()] == [
+        (1, "pending", at(1), at(3)), (1, "cancelled", at(3), at(4)), (1, "pending", at(4), at(6)), (1, "delivered", at(6), None),
+        (2, "delivered", at(2), None)]
+    known = history.orders_at(found, F.lit(at(3)).cast("timestamp_ntz"))
+    assert {r.order_id: r.status for r in known.collect()} == {1: "cancelled", 2: "delivered"}
+    assert {r.order_id: r.status for r in store.read("orders").collect()} == {1: "delivered", 2: "delivered"}
