@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import (alerts, approx, basket, cohorts, forecast, history, kpis, pareto, patterns,
-                                 product_signals, profile, quality, ranking, restatement, rfm, sketches, survival, transforms, trends)
+                                 product_signals, profile, quality, ranking, restatement, rfm, sketches, suggestions, survival,
+                                 transforms, trends)
 from shelfmark.operators.ordering import global_positions
 from shelfmark.plans import jobs as _jobs
 from shelfmark.session import run_dir as _run_dir
 from shelfmark.sources.star import Star, sales_view as _sales_view
 from shelfmark.streaming.order_store import run_order_stream
+from shelfmark.streaming.shop_timers import run_shop_timers
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -593,6 +595,12 @@ def basket_itemsets(spark, data_dir, min_count=25):
     return basket.basket_itemsets(s.lines, s.delivered_orders, s.products, min_count)
 
 
+def suggested_order(spark, data_dir):
+    """Each shop's next order, product by product, and a backtest of it 30 days back."""
+    s = _star(spark, data_dir)
+    return suggestions.suggested_order(s.delivered_sales, s.as_of())
+
+
 def sales_change_points(spark, data_dir):
     """The months in which a product's sales moved to a lasting new level."""
     return product_signals.sales_change_points(_star(spark, data_dir).delivered_sales)
@@ -634,3 +642,8 @@ def order_history(spark, data_dir):
     """Stream the header versions of ``data_dir`` into a store and return every order's past values."""
     store = run_order_stream(spark, data_dir, _run_dir(spark, "order_history"), pattern=HEADERS_FILE, history=True)
     return history.order_history(store.read("versions"))
+
+
+def dormant_shop_timers(spark, data_dir):
+    """Stream the header versions of ``data_dir`` and return the alerts raised when shops fell silent."""
+    return run_shop_timers(spark, data_dir, _run_dir(spark, "dormant_shop_timers"), HEADERS_FILE).read("alerts")
