@@ -6,6 +6,7 @@ within the valid values of that format.  Equal values get equal pseudonyms in
 every document, so records stay linked, and the key reverses nothing by itself
 without the permutation.  E-mail addresses and the values of credentials
 (``password=...``) are permuted letter for letter and digit for digit.
+Dates are found in figures and with English month names; both writings of a day get the same new day.
 
 Defined results for odd input: a null text stays null and has no findings;
 invalid look-alikes (a card number with a wrong check digit, 31 February) are
@@ -16,6 +17,7 @@ they came.
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 
@@ -23,18 +25,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.dates import MONTH_NAMES
 from shelfmark.llm.feistel import Permuter
 
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
 
+MONTH = "(?:Sept|" + "|".join(f"{name}|{name[:3]}" for name in MONTH_NAMES) + ")"
+ORDINAL = "(?:st|nd|rd|th)?"
+
 FORMATS: dict[str, str] = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "credential": r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)[A-Za-z0-9+/_-]{6,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    # Public, private and link-local addresses all start with a group of four digits.
+    "ipv6": r"(?<![\w:.])[0-9A-Fa-f]{4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:])",
+    "written_date": rf"(?<![\w/.-])(?:\d{{1,2}}{ORDINAL}(?: of)? {MONTH}\.?,?|{MONTH}\.? \d{{1,2}}{ORDINAL},?) \d{{4}}(?![\w-])",
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?![\d/-]|\.\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "ssn": r"(?<![\d-])(?:\d{3}-\d{2}-\d{4}|(?<!\d )\d{3} \d{2} \d{4}(?! \d))(?![\d-])",
     "phone": r"(?<![\d\w])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d\w])\+\d(?:[ .-]?\d){7,13}(?!\d)",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORMATS.items() if kind != "phone"))
@@ -131,6 +140,37 @@ def ip(found: str, p: Permuter) -> str | None:
     return ".".join(str(x) for x in number.to_bytes(4, "big"))
 
 
+def ipv6(found: str, p: Permuter) -> str | None:
+    """The first group, which tells the kind of address, stays."""
+    try:
+        head, rest = divmod(int(ipaddress.IPv6Address(found)), 1 << 112)
+    except ValueError:
+        return None
+    return str(ipaddress.IPv6Address((head << 112) + p.number(rest, 1 << 112, "ipv6")))
+
+
+def other_day(year: int, month: int, day: int, p: Permuter) -> dt.date | None:
+    """The day that replaces a day from 1900 to 2099; ValueError if there is no such day."""
+    number = dt.date(year, month, day).toordinal() - FIRST_DAY
+    return dt.date.fromordinal(FIRST_DAY + p.number(number, DAYS, "date")) if 0 <= number < DAYS else None
+
+
+def written_date(found: str, p: Permuter) -> str | None:
+    """Dates with the month's name, in the order, abbreviation and ordinals of the original."""
+    name = re.search("[A-Z][a-z]+", found)[0]
+    day, year = sorted((int(x) for x in re.findall(r"\d+", found)))
+    try:
+        new = other_day(year, [m[:3] for m in MONTH_NAMES].index(name[:3]) + 1, day, p)
+    except ValueError:
+        return None
+    if new is None:
+        return None
+    month = MONTH_NAMES[new.month - 1]
+    ending = "th" if new.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+    out = re.sub(r"\d{4}$", str(new.year), found.replace(name, month if name in MONTH_NAMES else month[:3]))
+    return re.sub(r"\b\d{1,2}(st|nd|rd|th)?\b", lambda m: f"{new.day}{ending if m[1] else ''}", out, count=1)
+
+
 def date(found: str, p: Permuter) -> str | None:
     """Year-first dates, or day first; month first where only that is valid."""
     numbers = [int(x) for x in re.split(r"[-/.]", found)]
@@ -138,12 +178,11 @@ def date(found: str, p: Permuter) -> str | None:
     for order in orders:
         at = dict(zip(order, numbers))
         try:
-            day = dt.date(at["y"], at["m"], at["d"]).toordinal() - FIRST_DAY
+            new = other_day(at["y"], at["m"], at["d"], p)
         except ValueError:
             continue
-        if not 0 <= day < DAYS:
+        if new is None:
             return None
-        new = dt.date.fromordinal(FIRST_DAY + p.number(day, DAYS, "date"))
         sign = re.search(r"[-/.]", found)[0]
         named = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
         return sign.join(named[x] for x in order)
@@ -152,13 +191,13 @@ def date(found: str, p: Permuter) -> str | None:
 
 def ssn(found: str, p: Permuter) -> str | None:
     """Areas 001 to 899 without 666, groups and serials above 0."""
-    area, group, serial = (int(x) for x in found.split("-"))
+    area, group, serial = (int(x) for x in re.split("[ -]", found))
     if not 1 <= area <= 899 or area == 666 or not group or not serial:
         return None
     value = ((area - (area > 666) - 1) * 99 + group - 1) * 9999 + serial - 1
     rest, serial = divmod(p.number(value, 898 * 99 * 9999, "ssn"), 9999)
     area, group = divmod(rest, 99)
-    return f"{area + 1 + (area + 1 >= 666):03d}-{group + 1:02d}-{serial + 1:04d}"
+    return refill(found, f"{area + 1 + (area + 1 >= 666):03d}{group + 1:02d}{serial + 1:04d}")
 
 
 def phone(found: str, p: Permuter) -> str:
@@ -187,7 +226,8 @@ def credential(found: str, p: Permuter) -> str:
 
 
 REPLACE: dict[str, Callable[[str, Permuter], str | None]] = {
-    "email": email, "credential": credential, "iban": iban, "ip": ip, "date": date, "ssn": ssn,
+    "email": email, "credential": credential, "iban": iban, "ip": ip, "ipv6": ipv6,
+    "written_date": written_date, "date": date, "ssn": ssn,
     "phone": phone,
 }
 

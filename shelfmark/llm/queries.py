@@ -45,6 +45,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.withColumns({"base_failed": ~quality_rules.passes("base"), "kept": quality_rules.passes("v1")})
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quality rule: the documents that fail it, and those that only this rule rejects."""
+    return quality_rules.ablations(quality_rules.build_ledger(read_table(spark, data_dir, "documents")))
+
+
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's mixing weight, expected copies and copies in the sample."""
     return mixing.mixing_plan(read_table(spark, data_dir, "documents")).select(
