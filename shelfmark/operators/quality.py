@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import dates
 from shelfmark.functions.money import pct, rounded
 from shelfmark.functions.text import folded_name
+from shelfmark.session import spread
 from shelfmark.sources import schemas
 from shelfmark.sources.star import Star
 
@@ -132,10 +133,11 @@ def duplicate_name_ids(shops: DataFrame, n: int = 10) -> DataFrame:
 def orphan_records(star: Star) -> DataFrame:
     """Broken links, zeros kept: orders without shop, lines without product, orders without lines."""
     orders = star.orders
+    with_lines = spread(star.order_lines.select("order_id"), "order_id", source=star.order_lines)
     checks = [
         ("orders_without_shop", orders.join(star.shops, "shop_id", "left_anti")),
         ("lines_without_product", star.lines.join(star.products, "product_id", "left_anti")),
-        ("orders_without_lines", orders.join(star.order_lines, "order_id", "left_anti")),
+        ("orders_without_lines", orders.join(with_lines, "order_id", "left_anti")),
     ]
     rows = [star.spark.range(1).select(F.lit(i).alias("_i"), F.lit(name).alias("check"),
                                        df.agg(F.count(F.lit(1))).scalar().alias("records"))

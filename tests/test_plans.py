@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from shelfmark import session
 from shelfmark.operators.ordering import local_numbering
 from shelfmark.plans import reports
+from shelfmark.sources.star import distinct_lines
 
 SALES_QUERIES = ["monthly_dashboard", "kpi_monthly_view", "customer_profile", "rfm_scores",
                  "abc_customer_summary", "pareto_thresholds", "product_reach_ranks", "ticket_percentiles",
@@ -54,3 +56,12 @@ def test_global_orders_window_by_bucket(spark):
     windows = [ln for ln in plan.splitlines() if "Window [" in ln]
     assert windows and all("_bucket" in ln for ln in windows)
     assert "rangepartitioning" in plan and "SinglePartition" not in plan
+
+
+def test_a_task_gets_no_more_lines_when_the_table_grows(spark, tmp_path, monkeypatch):
+    spark.range(40_000).selectExpr("id div 4 AS order_id", "cast(id % 4 AS smallint) AS line", "id % 9 AS product_id").write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    monkeypatch.setattr(session, "TASK_BYTES", 1000, raising=False)
+    found = distinct_lines(lines)
+    sizes = [n for n in found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    assert sum(sizes) == 40_000 and max(sizes) < 4_000
