@@ -10,22 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import run_dir
+
 
 def suggested_order(delivered_sales: DataFrame, as_of: Column, back: int = 30, channel_weight: int = 100) -> DataFrame:
     """One row per shop, kind and suggested product.
 
     Kind ``next`` learns from all sales, kind ``backtest`` only from those up to ``back`` days before
     ``as_of``.  The channel counts as much as ``channel_weight`` purchases of the shop.
+    Purchases and each shop's products are stored, so that the sales rows are joined once.
     """
-    kinds = F.when(F.col("order_date") <= F.date_sub(as_of, back), F.array(F.lit("next"), F.lit("backtest"))).otherwise(
-        F.array(F.lit("next")))
-    bought = (delivered_sales.groupBy("shop_id", "channel", "order_date", "product_id").agg(F.sum("quantity").alias("units"))
-              .withColumn("kind", F.explode(kinds)))
+    spark = delivered_sales.sparkSession
+    base = run_dir(spark, "suggested_order")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    early = F.coalesce(F.col("order_date") <= F.date_sub(as_of, back), F.lit(False))
+    purchases = store("purchases", delivered_sales.select("shop_id", "channel", "order_date", "product_id", "quantity").repartition("shop_id")
+                      .groupBy("shop_id", "channel", "order_date", "product_id").agg(F.sum("quantity").alias("units"))
+                      .withColumn("early", early))
+    kinds = F.explode(F.when(F.col("early"), F.array(F.lit("next"), F.lit("backtest"))).otherwise(F.array(F.lit("next")))).alias("kind")
     shop, channel = ["kind", "shop_id"], ["kind", "channel"]
-    habits = (bought.groupBy(*shop, "channel", "order_date").agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("products"))
-              .groupBy(*shop, "channel").agg(F.count(F.lit(1)).alias("purchases"), F.avg("units").alias("size"),
-                                             F.round(F.avg("products")).cast("int").alias("width")))
-    own = bought.groupBy(*shop, "channel", "product_id").agg(F.sum("units").alias("units"))
+    habits = (purchases.groupBy("shop_id", "channel", "order_date", "early").agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("products"))
+              .select("*", kinds).groupBy(*shop, "channel").agg(F.count(F.lit(1)).alias("purchases"), F.avg("units").alias("size"),
+                                                                F.round(F.avg("products")).cast("int").alias("width")))
+    # Both kinds share a row until here, as most products of a shop were bought before and after the cut.
+    own = (store("own", purchases.groupBy("shop_id", "channel", "product_id").agg(
+        F.sum("units").alias("all"), F.sum(F.when(F.col("early"), F.col("units"))).alias("before"), F.max("early").alias("early")))
+        .select("*", kinds).select(*shop, "channel", "product_id", F.when(F.col("kind") == "next", F.col("all")).otherwise(F.col("before")).alias("units")))
 
     # One row per channel with its products, best first: as long as the catalogue.
     sold = own.groupBy(*channel, "product_id").agg(F.sum("units").alias("sold"))
@@ -36,7 +50,7 @@ def suggested_order(delivered_sales: DataFrame, as_of: Column, back: int = 30, c
              .select(*shop, "b.product_id", F.lit(0).cast("long").alias("units"), (-F.col("b.rank") / F.col("total")).alias("share")))
     known = (own.join(sold, [*channel, "product_id"]).join(ranked.select(*channel, "total"), channel)
              .select(*shop, "product_id", "units", (F.col("sold") / F.col("total")).alias("share")))
-    candidates = known.unionByName(usual).groupBy(*shop, "product_id").agg(F.max("units").alias("units"), F.max("share").alias("share"))
+    candidates = known.unionByName(usual).repartition(*shop).groupBy(*shop, "product_id").agg(F.max("units").alias("units"), F.max("share").alias("share"))
 
     expected = (F.col("units") + channel_weight * F.col("share") * F.col("size")) / (F.col("purchases") + channel_weight)
     likeliest = Window.partitionBy(*shop).orderBy(F.desc("expected"), "product_id")

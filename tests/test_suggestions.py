@@ -30,6 +30,20 @@ def test_shops_keep_their_habits_and_new_ones_follow_their_channel(spark):
     assert found[3, "next", 5] == found[3, "backtest", 5] == 1
 
 
+def test_sales_rows_are_joined_once(spark):
+    rows = [(1, "bar", dt.date(2024, 2, 1), 7, 6)]
+    touched = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            touched.add(batch.num_rows)
+            yield batch
+
+    sales = spark.createDataFrame(rows, SALES).mapInArrow(counted, SALES)
+    assert suggested_order(sales, F.lit(AS_OF)).count() == 2
+    assert touched.value == 1
+
+
 def test_no_sales_no_suggestions(spark):
     assert suggest(spark, []) == {}
 
