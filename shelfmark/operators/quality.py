@@ -224,7 +224,8 @@ def quarantine_rows(star: Star) -> DataFrame:
         F.lit(None).cast("smallint").alias("line"), "loaded_at",
         F.explode(F.filter(h_reasons, lambda r: r.isNotNull())).alias("reason"))
 
-    ln = (star.order_lines.distinct()
+    # Dealt by order once: repeats meet there, and so do lines and their order.
+    ln = (spread(star.order_lines, "order_id").distinct()
           .join(prod_ids, "product_id", "left").join(order_ids, "order_id", "left"))
     l_reasons = F.array(
         F.when(F.col("_prod_ok").isNull(), F.lit("unknown_product")),
