@@ -1,7 +1,9 @@
 """Shares, ratios and thresholds right at their limits, and small baskets worked out by hand."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 
@@ -82,6 +84,20 @@ def test_next_best_product_skips_owned_products_and_breaks_ties_by_id(spark):
     assert [(r.shop_id, r.product_id, r.score) for r in got.collect()] == [(20, 2, 2), (30, 3, 2)]
 
 
+def test_next_best_product_is_the_same_in_any_groups_and_tiles(spark):
+    orders = {o: (o, [p for p in (1, 2, 3, 4) if o >> (p - 1) & 1]) for o in range(1, 16)}
+    star = baskets(spark, orders)
+    got = basket.next_best_product(star.lines, star.delivered_orders, star.shops, star.products, min_count=2, group_rows=9, cells=3)
+    owned, together = {}, Counter(pair for _, held in orders.values() for pair in permutations(held, 2))
+    for shop, held in orders.values():
+        owned.setdefault(shop, set()).update(held)
+    want = []
+    for shop, held in owned.items():
+        scores = {b: sum(together[a, b] for a in held if together[a, b] >= 2) for b in {1, 2, 3, 4} - held}
+        want += [(-score, shop, b) for b, score in sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:1] if score]
+    assert want and [(-r.score, r.shop_id, r.product_id) for r in got.collect()] == sorted(want)
+
+
 def test_product_pairs_by_hand(spark):
     star = baskets(spark, {1: (10, [1, 2]), 2: (20, [1, 2]), 3: (30, [1]), 4: (30, [4])})
     (row,) = basket.product_pairs(star.lines, star.delivered_orders, star.products, min_count=1).collect()
