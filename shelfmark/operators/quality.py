@@ -15,7 +15,7 @@ from shelfmark.functions.money import pct, rounded
 from shelfmark.functions.text import folded_name
 from shelfmark.session import spread
 from shelfmark.sources import schemas
-from shelfmark.sources.star import Star
+from shelfmark.sources.star import Star, distinct_rows
 
 
 def _one_row(spark: SparkSession, **cols) -> DataFrame:
@@ -30,7 +30,7 @@ def dataset_overview(star: Star) -> DataFrame:
         shops=star.shops.agg(F.count(F.lit(1))).scalar(),
         products=star.products.agg(F.count(F.lit(1))).scalar(),
         orders=h.agg(F.count_distinct("order_id")).scalar(),
-        lines=star.order_lines.distinct().agg(F.count(F.lit(1))).scalar(),
+        lines=distinct_rows(star.order_lines).agg(F.count(F.lit(1))).scalar(),
         first_order=h.agg(F.min("order_date")).scalar(),
         last_order=h.agg(F.max("order_date")).scalar(),
     )
@@ -178,7 +178,7 @@ def constraint_violations(star: Star) -> DataFrame:
         return df.agg(F.count(F.lit(1)))
 
     # Whole rows decide: two lines that share a key but differ both count.
-    orders, lines = star.orders, star.order_lines.repartition("order_id").distinct()
+    orders, lines = star.orders, distinct_rows(star.order_lines)
     rules = [
         ("shop_key", repeated(star.shops, "shop_id")),
         ("product_key", repeated(star.products, "product_id")),
@@ -225,7 +225,7 @@ def quarantine_rows(star: Star) -> DataFrame:
         F.explode(F.filter(h_reasons, lambda r: r.isNotNull())).alias("reason"))
 
     # Dealt by order once: repeats meet there, and so do lines and their order.
-    ln = (spread(star.order_lines, "order_id").distinct()
+    ln = (distinct_rows(star.order_lines)
           .join(prod_ids, "product_id", "left").join(order_ids, "order_id", "left"))
     l_reasons = F.array(
         F.when(F.col("_prod_ok").isNull(), F.lit("unknown_product")),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import dates
 from shelfmark.functions.hashing import hash_uniform_value, key_crc
 from shelfmark.operators.quality import day_span
+from shelfmark.sources.star import distinct_rows
 
 
 def build_calendar(headers: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def index_prices(products: DataFrame, headers: DataFrame, rate: float = 0.012) -
 
 def number_lines(raw_lines: DataFrame) -> DataFrame:
     """Distinct lines renumbered 1..n within each order by product_id, then original line."""
-    d = raw_lines.repartition("order_id").distinct()
+    d = distinct_rows(raw_lines)
     w = Window.partitionBy("order_id").orderBy("product_id", "line")
     return d.select("order_id", F.row_number().over(w).cast("int").alias("new_line"), "line",
                     "product_id", "quantity", "unit_price", "discount_pct", "unit_cost")

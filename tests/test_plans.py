@@ -6,9 +6,10 @@ import re
 import pytest
 
 from shelfmark import session
+from shelfmark.operators import quality
 from shelfmark.operators.ordering import local_numbering
 from shelfmark.plans import reports
-from shelfmark.sources.star import distinct_lines
+from shelfmark.sources.star import Star, distinct_lines
 
 SALES_QUERIES = ["monthly_dashboard", "kpi_monthly_view", "customer_profile", "rfm_scores",
                  "abc_customer_summary", "pareto_thresholds", "product_reach_ranks", "ticket_percentiles",
@@ -65,3 +66,10 @@ def test_a_task_gets_no_more_lines_when_the_table_grows(spark, tmp_path, monkeyp
     found = distinct_lines(lines)
     sizes = [n for n in found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
     assert sum(sizes) == 40_000 and max(sizes) < 4_000
+
+
+@pytest.mark.parametrize("audit", [quality.dataset_overview, quality.constraint_violations])
+def test_audits_of_whole_lines_deal_them_by_table_size(spark, sf0001, monkeypatch, audit):
+    monkeypatch.setattr(session, "TASK_BYTES", 1000)
+    plan = audit(Star.read(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
