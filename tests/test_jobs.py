@@ -2,10 +2,13 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from oracle_compare import compare
+from shelfmark import session
+from shelfmark.operators import kpis, pareto, profile, rfm
 from shelfmark.plans import jobs, storage
 from shelfmark.sources.star import Star
 
@@ -94,3 +97,34 @@ def test_mart_build_twice_gives_the_same_tables(spark, sf0001):
     assert profiles.count() == star.delivered_sales.select("shop_id").distinct().count()
     alerts = spark.read.parquet(f"{out}/mart/profile_alerts")
     assert alerts.join(profiles, "shop_id", "left_anti").isEmpty()
+
+
+def test_mart_of_large_tables_moves_orders_once_and_gives_the_same_tables(spark, sf0001, monkeypatch):
+    small, large = tempfile.mkdtemp(prefix="mart-"), tempfile.mkdtemp(prefix="mart-")
+    want = {r.table: r.rows for r in jobs.analytics_mart_build(spark, sf0001, small).collect()}
+    monkeypatch.setattr(session, "TASK_BYTES", 1000)
+    tables = len(spark.catalog.listTables())
+    assert {r.table: r.rows for r in jobs.analytics_mart_build(spark, sf0001, large).collect()} == want
+    assert len(spark.catalog.listTables()) == tables
+    for name in ("star/delivered_sales", "mart/customer_profile", "mart/rfm_scores", "mart/abc_shops", "mart/alert_board"):
+        a, b = (spark.read.parquet(f"{out}/{name}") for out in (small, large))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    stored = jobs.store_star(Star.read(spark, sf0001), tempfile.mkdtemp(prefix="star-"))
+    plan = stored.delivered_sales._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" not in plan
+
+
+def test_order_totals_stand_in_for_sales_rows(spark, sf0001):
+    star = Star.read(spark, sf0001)
+    # A shop entered twice under different names, made up for the test.
+    again = star.shops.limit(200).withColumn("legal_name", F.concat("legal_name", F.lit(" (copy)")))
+    star = replace(star, shops=star.shops.unionByName(again))
+    sales, totals, as_of = star.delivered_sales, star.order_totals().persist(), star.as_of()
+    pairs = [(f(sales), f(totals)) for f in (
+        kpis.monthly_dashboard, kpis.kpi_monthly_view, kpis.rep_performance, pareto.shop_value,
+        lambda rows: rfm.shop_activity(rows, as_of))]
+    pairs.append((profile.customer_profile(sales, star.products, as_of),
+                  profile.customer_profile(sales, star.products, as_of, totals)))
+    for a, b in pairs:
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    totals.unpersist()
